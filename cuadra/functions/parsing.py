@@ -47,11 +47,23 @@ class ParsedNumber:
     ``approx`` the double value used only for comparisons beyond that range.
     """
 
-    def __init__(self, text: Column):
+    def __init__(self, text: Column, ok: Column | None = None, wide: Column | None = None,
+                 approx: Column | None = None):
         self.text = text
-        self.ok = is_number(text)
-        self.wide = F.when(self.ok, text.try_cast(WIDE_DECIMAL))
-        self.approx = F.when(self.ok, text.try_cast("double"))
+        self.ok = is_number(text) if ok is None else ok
+        self.wide = F.when(self.ok, text.try_cast(WIDE_DECIMAL)) if wide is None else wide
+        self.approx = F.when(self.ok, text.try_cast("double")) if approx is None else approx
+
+    def columns(self, prefix: str) -> dict[str, Column]:
+        """The parsed parts as named columns, to compute them once per row."""
+        return {f"{prefix}_ok": self.ok, f"{prefix}_wide": self.wide,
+                f"{prefix}_approx": self.approx}
+
+    @classmethod
+    def from_columns(cls, prefix: str) -> "ParsedNumber":
+        """Refer to parts previously materialised with ``columns``."""
+        return cls(F.lit(None).cast("string"), F.col(f"{prefix}_ok"), F.col(f"{prefix}_wide"),
+                   F.col(f"{prefix}_approx"))
 
     def _cmp(self, op: str, bound) -> Column:
         # Integer or Decimal literals keep the comparison in exact decimal arithmetic.

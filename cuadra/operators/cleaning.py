@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.parsing import money_value, parse_number, parse_sale_date
-from cuadra.functions.text import trim_blanks
+from cuadra.functions.parsing import ParsedNumber
 from cuadra.sources.manifest import SALE_FIELDS, drop_manifest, file_lineage
 
 SALE_KEY = ["fecha", "id_cliente", "id_producto"]
@@ -39,15 +38,20 @@ def lineage_rows(lines: DataFrame, files: DataFrame, with_rank: bool = True) ->
 
 
 def typed_sales(validated: DataFrame) -> DataFrame:
-    """Valid lines as typed values: day, trimmed ids, decimal units and price."""
+    """Valid lines as typed values: day, trimmed ids, decimal units and price.
+
+    Takes the output of strict ``validate`` and reuses its parsed parts.
+    """
+    units = ParsedNumber.from_columns("_x_u")
+    price = ParsedNumber.from_columns("_x_p")
     return validated.filter(F.col("_valid")).select(
         "_source_file", "_line",
-        parse_sale_date("fecha").alias("fecha"),
-        trim_blanks("id_cliente").alias("id_cliente"),
-        trim_blanks("id_producto").alias("id_producto"),
+        F.col("_x_day").alias("fecha"),
+        F.col("_x_cli").alias("id_cliente"),
+        F.col("_x_prod").alias("id_producto"),
         "nombre_producto",
-        parse_number("unidades").rounded(3).alias("unidades"),
-        money_value("precio_unitario").alias("precio_unitario"),
+        units.rounded(3).alias("unidades"),
+        price.rounded(2).alias("precio_unitario"),
         "_ingest_ts", "_batch_id",
     )
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.parsing import (money_value, parse_iso_date, parse_number,
-                                      parse_sale_date)
+from cuadra.functions.parsing import (ParsedNumber, money_value, parse_iso_date,
+                                      parse_number, parse_sale_date)
 from cuadra.functions.text import is_missing, trim_blanks
 
 # Report labels of the strict and basic rules, in rule order.
@@ -55,8 +55,57 @@ def _rule(code: str, fails: Column, label: str | None = None) -> Rule:
     return Rule(code, label or LABELS.get(code, code), F.coalesce(fails, F.lit(True)))
 
 
-def _date_rules(col: str, start: dt.date | None, as_of: dt.date | None) -> list[Rule]:
-    day = parse_sale_date(col)
+# Parsed parts of the raw fields, computed once per row (see ``with_parsed``).
+PARSED = {
+    "_x_day": lambda: parse_sale_date("fecha"),
+    "_x_iso": lambda: parse_iso_date("fecha"),
+    "_x_cli": lambda: trim_blanks("id_cliente"),
+    "_x_cli_missing": lambda: is_missing("id_cliente"),
+    "_x_prod": lambda: trim_blanks("id_producto"),
+    "_x_prod_missing": lambda: is_missing("id_producto"),
+    "_x_units_text": lambda: trim_blanks("unidades"),
+}
+
+
+def _number_parts(prefix: str, col: str, decimal_comma: bool) -> dict:
+    return parse_number(col, decimal_comma).columns(prefix)
+
+
+def parsed_columns(profile: str) -> dict[str, Column]:
+    """The parsed parts a profile needs, as named columns."""
+    cols = {name: make() for name, make in PARSED.items()}
+    cols.update(_number_parts("_x_u", "unidades", False))
+    cols.update(_number_parts("_x_p", "precio_unitario", True))
+    if profile == "first_failure":
+        cols.update(_number_parts("_x_pn", "precio_unitario", False))
+    if profile == "domain":
+        cols["_x_money"] = money_value("precio_unitario")
+    return cols
+
+
+def with_parsed(df: DataFrame, profile: str = "strict") -> DataFrame:
+    """Add the parsed parts of the sale fields as ``_x_*`` columns.
+
+    The parts come from a one-row generator (``inline`` of a one-element
+    array). Catalyst does not push predicates below a generator, so a later
+    filter on the validation result refers to these columns instead of
+    re-inlining every regular expression and date parse into the predicate.
+    """
+    cols = parsed_columns(profile)
+    struct = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(struct)))
+
+
+def drop_parsed(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_x_")])
+
+
+def _col(name: str) -> Column:
+    return F.col(name)
+
+
+def _date_rules(start: dt.date | None, as_of: dt.date | None) -> list[Rule]:
+    day = _col("_x_day")
     rules = [_rule("fecha_invalida", day.isNull())]
     if start is not None and as_of is not None:
         outside = (day < F.lit(start)) | (day > F.lit(as_of))
@@ -64,23 +113,23 @@ def _date_rules(col: str, start: dt.date | None, as_of: dt.date | None) -> list[
     return rules
 
 
-def _id_rules(col: str, name: str, pattern: str | None) -> list[Rule]:
-    missing = is_missing(col)
+def _id_rules(short: str, name: str, pattern: str | None) -> list[Rule]:
+    missing = _col(f"_x_{short}_missing")
     rules = [_rule(f"{name}_faltante", missing)]
     if pattern is not None:
-        rules.append(_rule(f"{name}_formato", ~missing & ~trim_blanks(col).rlike(pattern)))
+        rules.append(_rule(f"{name}_formato", ~missing & ~_col(f"_x_{short}").rlike(pattern)))
     return rules
 
 
 def strict_rules(as_of: dt.date = DEFAULT_AS_OF, start: dt.date = PERIOD_START,
                  max_units: float = MAX_UNITS, max_price: float = MAX_PRICE) -> list[Rule]:
     """All failures, in order: date, customer, product, units, price."""
-    units = parse_number("unidades")
-    price = parse_number("precio_unitario", decimal_comma=True)
+    units = ParsedNumber.from_columns("_x_u")
+    price = ParsedNumber.from_columns("_x_p")
     return [
-        *_date_rules("fecha", start, as_of),
-        *_id_rules("id_cliente", "cliente", CUSTOMER_PATTERN),
-        *_id_rules("id_producto", "producto", PRODUCT_PATTERN),
+        *_date_rules(start, as_of),
+        *_id_rules("cli", "cliente", CUSTOMER_PATTERN),
+        *_id_rules("prod", "producto", PRODUCT_PATTERN),
         _rule("unidades_no_numericas", ~units.ok),
         _rule("unidades_negativas", units.ok & units.lt(0)),
         _rule("unidades_cero", units.ok & units.eq(0)),
@@ -93,12 +142,12 @@ def strict_rules(as_of: dt.date = DEFAULT_AS_OF, start: dt.date = PERIOD_START,
 
 def basic_rules() -> list[Rule]:
     """Lenient checks: a real day, ids present, units > 0, price >= 0."""
-    units = parse_number("unidades")
-    price = parse_number("precio_unitario", decimal_comma=True)
+    units = ParsedNumber.from_columns("_x_u")
+    price = ParsedNumber.from_columns("_x_p")
     return [
-        *_date_rules("fecha", None, None),
-        *_id_rules("id_cliente", "cliente", None),
-        *_id_rules("id_producto", "producto", None),
+        *_date_rules(None, None),
+        *_id_rules("cli", "cliente", None),
+        *_id_rules("prod", "producto", None),
         _rule("unidades_no_numericas", ~units.ok),
         _rule("unidades_negativas", units.ok & units.lt(0)),
         _rule("unidades_cero", units.ok & units.eq(0)),
@@ -109,10 +158,10 @@ def basic_rules() -> list[Rule]:
 
 def first_failure_rules() -> list[Rule]:
     """Parse errors, then non-positive units, then non-positive price; no comma rule."""
-    units = parse_number("unidades")
-    price = parse_number("precio_unitario")
+    units = ParsedNumber.from_columns("_x_u")
+    price = ParsedNumber.from_columns("_x_pn")
     return [
-        _rule("parse_fecha", parse_sale_date("fecha").isNull()),
+        _rule("parse_fecha", _col("_x_day").isNull()),
         _rule("parse_unidades", ~units.ok),
         _rule("parse_precio", ~price.ok),
         _rule("unidades_no_positivas", ~(units.gt(0))),
@@ -122,15 +171,14 @@ def first_failure_rules() -> list[Rule]:
 
 def domain_rules() -> list[Rule]:
     """Documented domain rules: ISO date, integer units >= 0, price >= 0, required ids."""
-    units_text = trim_blanks("unidades")
+    units_text = _col("_x_units_text")
     integer = units_text.rlike(r"^[+-]?[0-9]+$")
     negative = units_text.rlike(r"^-[0-9]*[1-9][0-9]*$")
-    price = money_value("precio_unitario")
+    price = _col("_x_money")
     return [
-        _rule("fecha_iso", parse_iso_date("fecha").isNull()),
-        _rule("cliente_requerido", is_missing("id_cliente")),
-        _rule("producto_formato", is_missing("id_producto")
-              | ~trim_blanks("id_producto").rlike(r"^P[0-9]+$")),
+        _rule("fecha_iso", _col("_x_iso").isNull()),
+        _rule("cliente_requerido", _col("_x_cli_missing")),
+        _rule("producto_formato", _col("_x_prod_missing") | ~_col("_x_prod").rlike(r"^P[0-9]+$")),
         _rule("unidades_entero", ~integer | negative),
         _rule("precio_no_negativo", price.isNull() | (price < 0)),
     ]
@@ -168,24 +216,30 @@ def validate(df: DataFrame, profile: str | list[Rule] = "strict", *,
              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Append ``_reasons``, ``_reason`` ('; '-joined) and ``_valid`` to drop lines.
 
-    ``profile`` is a profile name or a user-supplied rule list. The strict and
-    basic profiles report labels; the domain profile reports rule codes.
+    ``profile`` is a profile name or a user-supplied rule list; custom rules
+    may refer to the raw fields or to the parsed ``_x_*`` parts. The strict
+    and basic profiles report labels; the domain profile reports rule codes.
+    The ``_x_*`` parts stay on the result for typing; ``drop_parsed`` removes
+    them.
     """
     if isinstance(profile, str):
         factory = PROFILES[profile]
         rules = factory(as_of) if profile in ("strict", "mask") else factory()
         use_codes = profile == "domain"
+        parsed = with_parsed(df, profile)
     else:
         rules, use_codes = profile, False
+        parsed = with_parsed(df, "strict")
     reasons = reasons_column(rules, use_codes)
-    return (df.withColumn("_reasons", reasons)
+    return (parsed.withColumn("_reasons", reasons)
               .withColumn("_reason", F.array_join("_reasons", "; "))
               .withColumn("_valid", F.size("_reasons") == 0))
 
 
 def validate_first_failure(df: DataFrame) -> DataFrame:
     """Append ``_reason`` (first failed check or null) and ``_valid``."""
-    return (df.withColumn("_reason", first_failure_column(first_failure_rules()))
+    return (with_parsed(df, "first_failure")
+              .withColumn("_reason", first_failure_column(first_failure_rules()))
               .withColumn("_valid", F.col("_reason").isNull()))
 
 
@@ -194,4 +248,4 @@ def validate_mask(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     ok = F.lit(True)
     for r in mask_rules(as_of):
         ok = ok & ~r.fails
-    return df.withColumn("_valid", ok)
+    return with_parsed(df, "mask").withColumn("_valid", ok)
