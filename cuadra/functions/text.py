@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -53,6 +55,10 @@ def strip_accents(col: Column) -> Column:
     return F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{M}+", "")
 
 
+# Ship this module's UDF code with the task, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC); apply to distinct values only."""
