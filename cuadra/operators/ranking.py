@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadra.session import checkpoint
+
 
 def _order_exprs(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -25,10 +27,9 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     the partition counts and the numbering always see the same partitions.
     """
     exprs = _order_exprs(order)
-    ordered = (df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
-                 .withColumn("_gr_pid", F.spark_partition_id())
-                 .withColumn("_gr_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    ordered = checkpoint(df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
+                         .withColumn("_gr_pid", F.spark_partition_id())
+                         .withColumn("_gr_mid", F.monotonically_increasing_id()))
     # One row per partition: the running count of rows in earlier partitions.
     offsets = (ordered.groupBy("_gr_pid").agg(F.count(F.lit(1)).alias("_gr_n"))
                .withColumn("_gr_off", F.coalesce(F.sum("_gr_n").over(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.parsing import (ParsedNumber, money_value, parse_iso_date,
                                       parse_number, parse_sale_date)
+from cuadra.functions.columns import compute_once
 from cuadra.functions.text import is_missing, trim_blanks
 
 # Report labels of the strict and basic rules, in rule order.
@@ -86,14 +87,11 @@ def parsed_columns(profile: str) -> dict[str, Column]:
 def with_parsed(df: DataFrame, profile: str = "strict") -> DataFrame:
     """Add the parsed parts of the sale fields as ``_x_*`` columns.
 
-    The parts come from a one-row generator (``inline`` of a one-element
-    array). Catalyst does not push predicates below a generator, so a later
-    filter on the validation result refers to these columns instead of
-    re-inlining every regular expression and date parse into the predicate.
+    The parts are computed once per row (``compute_once``), so a later filter
+    on the validation result refers to these columns instead of re-inlining
+    every regular expression and date parse into the predicate.
     """
-    cols = parsed_columns(profile)
-    struct = F.struct(*[c.alias(n) for n, c in cols.items()])
-    return df.select("*", F.inline(F.array(struct)))
+    return compute_once(df, parsed_columns(profile))
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:

@@ -228,3 +228,30 @@ def apply_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
 
 def corpus_change_apply(spark, data_dir):
     return apply_changes(notes(spark, data_dir), read_table(spark, data_dir, "nota_cambios"))
+
+
+def corpus_index_job(spark: SparkSession, notes_root: str, out: str) -> DataFrame:
+    """Publish a notes folder: content index (JSON by slug) plus its side tables.
+
+    Reads the folder recursively with ignore patterns, filters drafts, and
+    writes the content index, a URL/last-modified listing, aliases, tags,
+    folders, the link graph and the search index under ``out``. Every write
+    replaces its folder, so running it again gives the same files.
+    """
+    import os
+    from cuadra.sources.notes import scan_notes
+    from cuadra.session import checkpoint
+    d = checkpoint(docs_from(scan_notes(spark, notes_root)))
+    m = checkpoint(D.document_metadata(d))
+    resolved = checkpoint(resolved_from(d))
+    index = checkpoint(X.content_index(published_rows(m), resolved))
+    index.orderBy("slug").write.mode("overwrite").json(os.path.join(out, "content_index"))
+    (index.select("slug", F.concat(F.lit("/"), F.col("slug")).alias("url"), F.col("date").alias("lastmod"))
+     .orderBy("slug").write.mode("overwrite").parquet(os.path.join(out, "sitemap")))
+    X.alias_map(m).write.mode("overwrite").parquet(os.path.join(out, "aliases"))
+    dates = D.document_dates(m)
+    X.tag_index(m, dates).write.mode("overwrite").parquet(os.path.join(out, "tags"))
+    X.folder_index(m.select("slug"), dates).write.mode("overwrite").parquet(os.path.join(out, "folders"))
+    L.link_graph(resolved).write.mode("overwrite").parquet(os.path.join(out, "link_graph"))
+    X.search_index(index).write.mode("overwrite").parquet(os.path.join(out, "search_index"))
+    return spark.read.schema(index.schema).json(os.path.join(out, "content_index"))

@@ -24,11 +24,13 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "cuadra", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "cuadra", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the library defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -68,3 +70,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def checkpoint(df):
+    """Reliable checkpoint of ``df`` into the session's checkpoint folder (cuts lineage)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

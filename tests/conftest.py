@@ -16,7 +16,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cuadra.session import build_session  # noqa: E402
+from cuadra.session import build_session
 
 TABLES = ["ventas_raw", "drop_files", "productos_raw", "conteo_esperado", "ventas_eventos",
           "notas", "nota_cambios"]
