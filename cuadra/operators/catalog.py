@@ -90,8 +90,9 @@ def category_sales(fact: DataFrame) -> DataFrame:
     from cuadra.operators.ranking import global_rank
     per = fact.groupBy("categoria").agg(F.sum("importe").cast(AMOUNT).alias("importe"),
                                        F.sum("unidades").cast(UNITS).alias("unidades"))
-    total = fact.agg(F.sum("unidades").cast(UNITS).alias("unidades_total"))
     ranked = global_rank(per, [F.desc("importe"), F.asc("categoria")], "rank")
+    # The ranked table has one row per category, so the grand total is a small aggregate of it.
+    total = ranked.agg(F.sum("unidades").cast(UNITS).alias("unidades_total"))
     return (ranked.crossJoin(total)
             .select("categoria", "importe", "unidades", F.col("rank").cast("int").alias("rank"),
                     "unidades_total"))

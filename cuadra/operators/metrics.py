@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.operators.ranking import global_rank, neighbours, rank_within, top_k
+from cuadra.operators.ranking import neighbours, running_total, top_k
+from cuadra.session import checkpoint
 
 AMOUNT = "decimal(38,5)"
 UNITS = "decimal(38,3)"
@@ -81,8 +82,10 @@ def daily_customers_approx(silver: DataFrame, rsd: float = 0.01,
     Sketches merge map-side, so no day's customers meet in one task. Days
     whose estimate is small (under twice ``exact_below``) are recounted
     exactly; those days hold few customers, so the recount is cheap and makes
-    small counts exact.
+    small counts exact. The narrow (day, customer, amount) projection is
+    checkpointed because both passes read it.
     """
+    silver = checkpoint(silver.select("fecha", "id_cliente", "importe"))
     est = silver.groupBy("fecha").agg(
         F.sum("importe").cast(AMOUNT).alias("importe_total"),
         F.approx_count_distinct("id_cliente", rsd).alias("_est"))
@@ -126,57 +129,62 @@ def _measure_values(silver: DataFrame) -> DataFrame:
     return silver.select(stack.alias("_m")).select("_m.measure", "_m.v")
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    names = F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure")
-    base = values.sparkSession.range(1).select(names)
-    stats = values.groupBy("measure").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    return (base.join(stats, "measure", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
-
-
 def sales_profile(silver: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max.
 
-    Exact quartiles need the order statistics at positions (n-1)q. Values are
-    ranked with a distributed sort (``rank_within``) and only the few rows at
-    the needed positions are kept, so no measure is gathered in one task.
+    Values are first counted per distinct value (combined map-side), then a
+    distributed running count over the sorted distinct values gives each
+    value its range of ranks. The order statistics at positions (n-1)q are
+    looked up by rank range, so no measure is ever gathered in one task.
+    Moments come from the same small weighted table.
     """
-    values = _measure_values(silver).filter(F.col("v").isNotNull())
-    moments = _moments(values)
-    ranked = rank_within(values, ["measure"], ["v"], "pos")
-    wanted = moments.select("measure", "n", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"), F.lit(f"p{int(q * 100)}").alias("name")) for q in quantiles]))
-        .alias("_q")).filter(F.col("n") > 0).select(
-        "measure", "_q.q", "_q.name",
-        ((F.col("n") - 1) * F.col("_q.q")).alias("h"))
-    wanted = (wanted.withColumn("lo", F.floor("h").cast("bigint") + 1)
-                    .withColumn("hi", F.ceil("h").cast("bigint") + 1))
-    picks = wanted.select("measure", "lo").union(wanted.select("measure", "hi")).distinct()
-    at = ranked.join(picks, (ranked.measure == picks.measure) & (ranked.pos == picks.lo)) \
-        .select(ranked.measure, ranked.pos, ranked.v)
-    lo = at.select("measure", F.col("pos").alias("lo"), F.col("v").alias("v_lo"))
-    hi = at.select("measure", F.col("pos").alias("hi"), F.col("v").alias("v_hi"))
-    interp = (wanted.join(lo, ["measure", "lo"]).join(hi, ["measure", "hi"])
+    names = [f"p{int(q * 100)}" for q in quantiles]
+    freq = (_measure_values(silver).filter(F.col("v").isNotNull())
+            .groupBy("measure", "v").agg(F.count(F.lit(1)).alias("w")))
+    cum = running_total(freq, ["measure", "v"], "w", "cum")
+    per = cum.groupBy("measure").agg(
+        F.min(F.col("cum") - F.col("w")).alias("_base"), F.sum("w").alias("n"),
+        (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    spread_sq = (cum.join(per.select("measure", "mean"), "measure")
+                 .groupBy("measure").agg(F.sum(F.col("w") * (F.col("v") - F.col("mean")) ** 2).alias("_ss")))
+    ranks = cum.join(per.select("measure", "_base"), "measure").select(
+        "measure", "v", (F.col("cum") - F.col("w") - F.col("_base") + 1).alias("first"),
+        (F.col("cum") - F.col("_base")).alias("last"))
+    wanted = per.select("measure", "n", F.explode(F.array(*[
+        F.struct(F.lit(q).alias("q"), F.lit(nm).alias("name")) for q, nm in zip(quantiles, names)]))
+        .alias("_q")).select("measure", "_q.name", ((F.col("n") - 1) * F.col("_q.q")).alias("h"))
+    wanted = wanted.select("measure", "name", "h", (F.floor("h") + 1).alias("lo"),
+                           (F.ceil("h") + 1).alias("hi"))
+    # At most one row per quantile and measure: broadcast it and look up rank ranges.
+    r = ranks.select(F.col("measure").alias("_m"), "v", "first", "last")
+
+    def value_at(pos: str, alias: str) -> DataFrame:
+        hit = (F.col("_m") == F.col("measure")) & (F.col(pos) >= F.col("first")) & (F.col(pos) <= F.col("last"))
+        return r.join(F.broadcast(wanted), hit).select("measure", "name", "h", F.col("v").alias(alias))
+
+    interp = (value_at("lo", "v_lo").join(value_at("hi", "v_hi").drop("h"), ["measure", "name"])
               .select("measure", "name",
-                      (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo")))
-                      .alias("val")))
-    quarts = interp.groupBy("measure").pivot("name", [f"p{int(q * 100)}" for q in quantiles]) \
-        .agg(F.first("val"))
-    return (moments.join(quarts, "measure", "left")
-            .select("measure", "n", "mean", "std", "min",
-                    *[f"p{int(q * 100)}" for q in quantiles], "max"))
+                      (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))).alias("val")))
+    quarts = interp.groupBy("measure").pivot("name", names).agg(F.first("val"))
+    base = silver.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"))
+    out = (base.join(per, "measure", "left").join(spread_sq, "measure", "left")
+           .join(quarts, "measure", "left")
+           .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+           .withColumn("std", F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))))
+    return out.select("measure", "n", "mean", "std", "min", *names, "max")
 
 
 def sales_profile_approx(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """The same profile with mergeable approximate quartiles (rank error ~ n/accuracy)."""
+    """The same profile with mergeable approximate quartiles (rank error ~ n/accuracy), one pass."""
     values = _measure_values(silver).filter(F.col("v").isNotNull())
-    moments = _moments(values)
-    q = values.groupBy("measure").agg(
+    stats = values.groupBy("measure").agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
         F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q"))
-    return (moments.join(q, "measure", "left")
-            .select("measure", "n", "mean", "std", "min",
+    base = silver.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"))
+    return (base.join(stats, "measure", "left")
+            .select("measure", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "min",
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p75"), "max"))
 
@@ -201,13 +209,11 @@ def whole_percent(share) -> F.Column:
 
 def share_of_top(top: DataFrame) -> DataFrame:
     """Each ranked product's share of the ranked subtotal (a zero subtotal counts as 1)."""
-    total = top.agg(F.sum("importe").alias("_total"))
-    total = total.select(F.when(F.coalesce("_total", F.lit(0)) == 0, F.lit(1))
-                         .otherwise(F.col("_total")).alias("_total"))
-    pct = F.col("importe").cast("decimal(38,10)") * 100 / F.col("_total")
-    return (top.crossJoin(total)
-            .select("rank", "id_producto", "importe", whole_percent(pct).alias("pct"))
-            .orderBy("rank"))
+    # The ranked input holds at most k rows, so one window over all of them is bounded.
+    subtotal = F.sum("importe").over(Window.partitionBy())
+    total = F.when(F.coalesce(subtotal, F.lit(0)) == 0, F.lit(1)).otherwise(subtotal)
+    pct = F.col("importe").cast("decimal(38,10)") * 100 / total
+    return top.select("rank", "id_producto", "importe", whole_percent(pct).alias("pct")).orderBy("rank")
 
 
 def share_of_total(silver: DataFrame) -> DataFrame:
@@ -244,11 +250,13 @@ def weekly_change(silver: DataFrame) -> DataFrame:
 
     Empty weeks between the first and last one are filled with 0. Week-over-
     week comparisons are joins on the week shifted by seven days, so no
-    window spans the whole series.
+    window spans the whole series. The per-week, per-product totals are read
+    four times, so they are checkpointed once (they are far smaller than the
+    sales they summarise).
     """
     week = F.date_trunc("week", F.col("fecha")).cast("date")
-    per_prod = silver.groupBy(week.alias("semana"), "id_producto").agg(
-        F.sum("importe").cast(AMOUNT).alias("imp"))
+    per_prod = checkpoint(silver.groupBy(week.alias("semana"), "id_producto").agg(
+        F.sum("importe").cast(AMOUNT).alias("imp")))
     bounds = per_prod.agg(F.min("semana").alias("w0"), F.max("semana").alias("w1"))
     weeks = bounds.select(F.explode(F.sequence("w0", "w1", F.expr("INTERVAL 7 DAYS"))).alias("semana"))
     totals = per_prod.groupBy("semana").agg(F.sum("imp").cast(AMOUNT).alias("importe"))
@@ -281,17 +289,21 @@ def weekly_change(silver: DataFrame) -> DataFrame:
 def leading_product(silver: DataFrame, cap: Decimal = REPORT_PRICE_CAP) -> DataFrame:
     """Headline label of the top product: 'id (name)', 'id', or '—' without sales.
 
-    The name is the most frequent normalised name among the product's capped
-    rows (ties to the smallest); a name is counted map-side per task first.
+    One pass over the capped sales yields revenue and line count per
+    (product, written name); that small table is checkpointed and gives both
+    the leading product and its most frequent normalised name (ties to the
+    smallest).
     """
     from cuadra.functions.text import nfc_name
     spark = silver.sparkSession
-    leader = top_products(silver, k=1, cap=cap).select("id_producto")
-    raw_names = (cap_price(silver, cap).join(leader, "id_producto", "left_semi")
-                 .filter(F.col("nombre_producto").isNotNull())
-                 .groupBy("nombre_producto").agg(F.count(F.lit(1)).alias("c")))
+    per_name = checkpoint(cap_price(silver, cap).groupBy("id_producto", "nombre_producto").agg(
+        F.sum("importe").alias("imp"), F.count(F.lit(1)).alias("c")))
+    leader = top_k(per_name.groupBy("id_producto").agg(F.sum("imp").alias("importe")), 1,
+                   [F.desc("importe"), F.asc("id_producto")]).select("id_producto")
     # Normalise each distinct written name once, then merge the variants.
-    names = (raw_names.select(nfc_name(F.col("nombre_producto")).alias("name"), "c")
+    names = (per_name.join(leader, "id_producto", "left_semi")
+             .filter(F.col("nombre_producto").isNotNull())
+             .select(nfc_name(F.col("nombre_producto")).alias("name"), "c")
              .filter(F.col("name").isNotNull())
              .groupBy("name").agg(F.sum("c").alias("c")))
     best = names.agg(F.min(F.struct(F.negative("c").alias("c"), F.col("name"))).alias("_b")) \

@@ -42,6 +42,28 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
             .drop("_gr_pid", "_gr_mid", "_gr_off"))
 
 
+def running_total(df: DataFrame, order: list, weight: str, name: str = "cum") -> DataFrame:
+    """Append the running sum of ``weight`` in the total ``order`` (inclusive).
+
+    Same scheme as ``global_rank``: a range-partitioned sort, one total per
+    partition, and a running sum inside each partition (a window over one
+    partition's rows), so no task ever holds more than its own range.
+    """
+    exprs = _order_exprs(order)
+    ordered = checkpoint(df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
+                         .withColumn("_rt_pid", F.spark_partition_id())
+                         .withColumn("_rt_mid", F.monotonically_increasing_id()))
+    offsets = (ordered.groupBy("_rt_pid").agg(F.sum(weight).alias("_rt_t"))
+               .withColumn("_rt_off", F.coalesce(F.sum("_rt_t").over(
+                   Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .drop("_rt_t"))
+    inside = Window.partitionBy("_rt_pid").orderBy("_rt_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (ordered.join(F.broadcast(offsets), "_rt_pid")
+            .withColumn(name, F.col("_rt_off") + F.sum(weight).over(inside))
+            .drop("_rt_pid", "_rt_mid", "_rt_off"))
+
+
 def rank_within(df: DataFrame, group: list[str], order: list, name: str = "rank") -> DataFrame:
     """1-based position inside each group, for groups of any size.
 

@@ -101,7 +101,7 @@ def write_report_tables(spark: SparkSession, validated: DataFrame, silver: DataF
                         root: str) -> None:
     out = os.path.join(root, "report")
     metrics.sales_kpis(silver).write.mode("overwrite").parquet(os.path.join(out, "kpis"))
-    quality.layer_counts(validated, silver).write.mode("overwrite").parquet(
+    quality.layer_counts(validated).write.mode("overwrite").parquet(
         os.path.join(out, "layer_counts"))
     metrics.top_products(silver).write.mode("overwrite").parquet(os.path.join(out, "top_products"))
     metrics.daily_summary(silver).write.mode("overwrite").parquet(os.path.join(out, "daily_summary"))

@@ -249,8 +249,7 @@ def daily_extremes(spark, data_dir):
 # ---- quality ----------------------------------------------------------------
 
 def layer_counts(spark, data_dir):
-    b = bronze(spark, data_dir)
-    return quality.layer_counts(validate(b, "strict"), silver_from(b))
+    return quality.layer_counts(validated(spark, data_dir))
 
 
 def file_counts(spark, data_dir):
@@ -275,5 +274,4 @@ def daily_vs_expected(spark, data_dir):
 
 
 def batch_quality_summary(spark, data_dir):
-    b = bronze(spark, data_dir)
-    return quality.batch_quality_summary(validate(b, "strict"), silver_from(b))
+    return quality.batch_quality_summary(validated(spark, data_dir))

@@ -19,28 +19,33 @@ SALE_FIELDS = ["fecha", "id_cliente", "id_producto", "nombre_producto", "unidade
                "precio_unitario"]
 
 
-def batch_fingerprint(files: DataFrame) -> DataFrame:
-    """Stable batch id per file: the supplied hint, else SHA-256 of name|bytes|mtime.
+def _hint_supplied() -> F.Column:
+    hint = trim_blanks("batch_hint")
+    return hint.isNotNull() & (hint != "")
+
+
+def batch_id_column() -> F.Column:
+    """Stable batch id of a manifest row: the supplied hint, else SHA-256 of name|bytes|mtime.
 
     The id depends only on the file's own row, so a re-delivery under another
     name gets a new id and re-running never changes an id.
     """
-    hint = trim_blanks("batch_hint")
-    supplied = hint.isNotNull() & (hint != "")
     digest = F.sha2(F.concat_ws("|", F.col("file_name"), F.col("n_bytes").cast("string"),
                                 F.unix_micros("modified").cast("string")), 256)
+    return F.when(_hint_supplied(), trim_blanks("batch_hint")).otherwise(digest)
+
+
+def batch_fingerprint(files: DataFrame) -> DataFrame:
+    """Batch id per file and whether it was supplied or fingerprinted."""
     return files.select(
-        "file_name",
-        F.when(supplied, hint).otherwise(digest).alias("_batch_id"),
-        F.when(supplied, F.lit("supplied")).otherwise(F.lit("fingerprint")).alias("source"),
-    )
+        "file_name", batch_id_column().alias("_batch_id"),
+        F.when(_hint_supplied(), F.lit("supplied")).otherwise(F.lit("fingerprint")).alias("source"))
 
 
 def file_lineage(files: DataFrame) -> DataFrame:
     """Per-file lineage attached to every line: ingest time, batch id and sender."""
-    fp = batch_fingerprint(files).drop("source")
-    return (files.select("file_name", F.col("arrived").alias("_ingest_ts"), "emisor", "fmt")
-            .join(fp, "file_name"))
+    return files.select("file_name", F.col("arrived").alias("_ingest_ts"), "emisor", "fmt",
+                        batch_id_column().alias("_batch_id"))
 
 
 def drop_manifest(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:

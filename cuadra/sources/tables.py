@@ -13,7 +13,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split input at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks, which
+    would leave the per-row parsing and validation on one core. When the scan
+    has fewer splits than the default parallelism, rows are spread round-robin
+    (a cheap shuffle of a small input); a large input already has many more
+    splits than cores and is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
