@@ -17,13 +17,14 @@ from cuadra.functions.text import trim_blanks
 # optional fraction and an optional exponent. NaN, inf, '.5' and '5.' fail.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Sale date layouts, each gated by a shape check so a layout never accepts a
-# neighbour's text (for example '2025-003-04').
+# Sale date layouts yyyy-M-d, yyyy/M/d, M/d/yyyy and yyyyMMdd: a shape check and
+# the rewrite that turns the layout into yyyy-M-d. The shape checks keep a
+# layout from accepting a neighbour's text (for example '2025-003-04').
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", "$1-$2-$3"),
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3"),
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2"),
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3"),
 ]
 
 WIDE_DECIMAL = "decimal(38,18)"
@@ -52,7 +53,9 @@ class ParsedNumber:
         self.text = text
         self.ok = is_number(text) if ok is None else ok
         self.wide = F.when(self.ok, text.try_cast(WIDE_DECIMAL)) if wide is None else wide
-        self.approx = F.when(self.ok, text.try_cast("double")) if approx is None else approx
+        # The double value is only needed when the decimal overflows.
+        self.approx = (F.when(self.ok & self.wide.isNull(), text.try_cast("double"))
+                       if approx is None else approx)
 
     def columns(self, prefix: str) -> dict[str, Column]:
         """The parsed parts as named columns, to compute them once per row."""
@@ -101,13 +104,15 @@ def date_text(col: Column | str) -> Column:
 
 
 def parse_sale_date(col: Column | str, layouts=None) -> Column:
-    """Real calendar day from any accepted layout, else null."""
+    """Real calendar day from any accepted layout, else null.
+
+    The text is rewritten to year-month-day and read with the date cast,
+    which rejects impossible days; no per-row formatter is involved.
+    """
     s = date_text(col)
-    options = [
-        F.when(s.rlike(shape), F.call_function("try_to_date", s, F.lit(fmt)))
-        for shape, fmt in (layouts or DATE_LAYOUTS)
-    ]
-    return F.coalesce(*options)
+    iso = F.coalesce(*[F.when(s.rlike(shape), F.regexp_replace(s, shape, to))
+                       for shape, to in (layouts or DATE_LAYOUTS)])
+    return iso.try_cast("date")
 
 
 def parse_iso_date(col: Column | str) -> Column:

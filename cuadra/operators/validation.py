@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.parsing import (ParsedNumber, money_value, parse_iso_date,
                                       parse_number, parse_sale_date)
-from cuadra.functions.columns import compute_once
+from cuadra.functions.columns import compute_once, row_mark_kept
 from cuadra.functions.text import is_missing, trim_blanks
 
 # Report labels of the strict and basic rules, in rule order.
@@ -59,12 +59,10 @@ def _rule(code: str, fails: Column, label: str | None = None) -> Rule:
 # Parsed parts of the raw fields, computed once per row (see ``with_parsed``).
 PARSED = {
     "_x_day": lambda: parse_sale_date("fecha"),
-    "_x_iso": lambda: parse_iso_date("fecha"),
     "_x_cli": lambda: trim_blanks("id_cliente"),
     "_x_cli_missing": lambda: is_missing("id_cliente"),
     "_x_prod": lambda: trim_blanks("id_producto"),
     "_x_prod_missing": lambda: is_missing("id_producto"),
-    "_x_units_text": lambda: trim_blanks("unidades"),
 }
 
 
@@ -81,6 +79,8 @@ def parsed_columns(profile: str) -> dict[str, Column]:
         cols.update(_number_parts("_x_pn", "precio_unitario", False))
     if profile == "domain":
         cols["_x_money"] = money_value("precio_unitario")
+        cols["_x_iso"] = parse_iso_date("fecha")
+        cols["_x_units_text"] = trim_blanks("unidades")
     return cols
 
 
@@ -231,14 +231,14 @@ def validate(df: DataFrame, profile: str | list[Rule] = "strict", *,
     reasons = reasons_column(rules, use_codes)
     return (parsed.withColumn("_reasons", reasons)
               .withColumn("_reason", F.array_join("_reasons", "; "))
-              .withColumn("_valid", F.size("_reasons") == 0))
+              .withColumn("_valid", (F.size("_reasons") == 0) & row_mark_kept()))
 
 
 def validate_first_failure(df: DataFrame) -> DataFrame:
     """Append ``_reason`` (first failed check or null) and ``_valid``."""
     return (with_parsed(df, "first_failure")
               .withColumn("_reason", first_failure_column(first_failure_rules()))
-              .withColumn("_valid", F.col("_reason").isNull()))
+              .withColumn("_valid", F.col("_reason").isNull() & row_mark_kept()))
 
 
 def validate_mask(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -246,4 +246,4 @@ def validate_mask(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     ok = F.lit(True)
     for r in mask_rules(as_of):
         ok = ok & ~r.fails
-    return with_parsed(df, "mask").withColumn("_valid", ok)
+    return with_parsed(df, "mask").withColumn("_valid", ok & row_mark_kept())

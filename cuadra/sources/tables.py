@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,13 +22,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups scans as a few tasks, which
     would leave the per-row parsing and validation on one core. When the scan
-    has fewer splits than the default parallelism, rows are spread round-robin
-    (a cheap shuffle of a small input); a large input already has many more
+    has fewer splits than the default parallelism, rows are hash-partitioned
+    on all their columns (deterministic under retries, and unlike round-robin
+    it needs no sort of the input); a large input already has many more
     splits than cores and is returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *[F.col(c) for c in df.columns])
     return df
 
 
