@@ -20,6 +20,12 @@ def compute_once(df: DataFrame, exprs: dict[str, Column], keep: list[str] | None
     computed columns. The projection stays inside whole-stage code generation.
     """
     base = [F.col(c) for c in (keep if keep is not None else df.columns) if c != ROW_MARK]
+    if df.isStreaming:
+        # Row ids are not available in streaming plans; a one-row generator
+        # (``inline`` of a one-element array) is the barrier there instead.
+        struct = F.struct(*[c.alias(n) for n, c in exprs.items()],
+                          F.lit(0).cast("long").alias(ROW_MARK))
+        return df.select(*base, F.inline(F.array(struct)))
     return df.select(*base, *[c.alias(n) for n, c in exprs.items()],
                      F.monotonically_increasing_id().alias(ROW_MARK))
 
