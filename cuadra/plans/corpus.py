@@ -154,7 +154,11 @@ def resolve_embeds(spark, data_dir):
     level. Lookups are joins on (note, anchor), computed only for embedded
     notes' lines.
     """
-    d = docs(spark, data_dir)
+    return embeds_resolved(docs(spark, data_dir))
+
+
+def embeds_resolved(d: DataFrame) -> DataFrame:
+    """Every embed of the notes ``d`` (slugged) with the text it resolves to."""
     emb = L.embeds(d)
     as_links = emb.select("slug", F.col("target"), F.lit("internal").alias("kind"))
     res = L.resolve_links(as_links, d.select("slug", "base")).select(
@@ -180,16 +184,18 @@ def resolve_embeds(spark, data_dir):
               .groupBy("slug", "bid").agg(F.min(F.struct("ln", "line")).alias("_b"))
               .select("slug", F.concat(F.lit("^"), F.col("bid")).alias("anchor"),
                       F.regexp_replace("_b.line", r"\s\^[A-Za-z0-9-]+\s*$", "").alias("content")))
-    first_head = heads.groupBy("slug", "anchor").agg(F.min(F.struct("ln", "lvl")).alias("_h"))
-    ends = (first_head.alias("h").join(heads.alias("n"), F.col("h.slug") == F.col("n.slug"), "left")
-            .filter(F.col("n.ln").isNull() | ((F.col("n.ln") > F.col("h._h.ln"))
-                                              & (F.col("n.lvl") <= F.col("h._h.lvl"))))
-            .groupBy(F.col("h.slug").alias("slug"), F.col("h.anchor").alias("anchor"),
-                     F.col("h._h.ln").alias("start"))
-            .agg(F.min("n.ln").alias("stop")))
-    sections = (ends.join(head.select("slug", "ln", "line"), "slug")
-                .filter((F.col("ln") >= F.col("start"))
-                        & (F.col("stop").isNull() | (F.col("ln") < F.col("stop"))))
+    # Each line lies in the section of the latest heading of level <= L before
+    # it, when that heading has level exactly L. Windows run per note, in line
+    # order, so a line is tagged with at most six enclosing sections.
+    upto = Window.partitionBy("slug").orderBy("ln").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = head.select("slug", "ln", "line", *[
+        F.last(F.when((F.col("lvl") > 0) & (F.col("lvl") <= lv), F.struct("ln", "lvl")), True)
+        .over(upto).alias(f"_h{lv}") for lv in range(1, 7)])
+    member = tagged.select("slug", "ln", "line", F.explode(F.array(*[
+        F.when(F.col(f"_h{lv}.lvl") == lv, F.col(f"_h{lv}.ln")) for lv in range(1, 7)])).alias("start")) \
+        .filter(F.col("start").isNotNull())
+    first_head = heads.groupBy("slug", "anchor").agg(F.min("ln").alias("start"))
+    sections = (member.join(first_head, ["slug", "start"])
                 .groupBy("slug", "anchor").agg(F.array_join(F.transform(
                     F.array_sort(F.collect_list(F.struct("ln", "line"))), lambda x: x["line"]), "\n")
                     .alias("content")))

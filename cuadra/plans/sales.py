@@ -165,7 +165,13 @@ def period_bounds(spark, data_dir):
 
 
 def daily_sales(spark, data_dir):
-    return metrics.daily_sales(silver(spark, data_dir))
+    """The gold daily view, registered as ``ventas_diarias`` over the silver rows."""
+    silver(spark, data_dir).createOrReplaceTempView("clean_ventas")
+    spark.sql("""CREATE OR REPLACE TEMP VIEW ventas_diarias AS
+                 SELECT fecha, CAST(SUM(unidades * precio_unitario) AS DECIMAL(38,5)) AS importe_total,
+                        COUNT(*) AS lineas
+                 FROM clean_ventas GROUP BY fecha""")
+    return spark.table("ventas_diarias")
 
 
 def daily_summary(spark, data_dir):

@@ -113,3 +113,18 @@ def test_changes_last_event_wins(spark):
     ], "event_id long, path string, kind string, ts timestamp, text string")
     out = {r["path"]: r["text"] for r in apply_changes(corpus, ev).collect()}
     assert out == {"a.md": "new a", "c.md": "old c", "d.md": "new d"}
+
+
+def test_embeds_resolve_note_block_and_section(spark):
+    from cuadra.plans.corpus import embeds_resolved
+    target = "intro\n# A\nuno ^blk1\n## A1\ndentro\n# B\nfuera\n"
+    src = "![[t]] ![[t#^blk1]] ![[t#A]] ![[t#A1]] ![[t#B]] ![[falta#x]]"
+    d = D.document_slugs(notes(spark, [("n/t.md", target), ("n/s.md", src)]))
+    got = {r["pos"]: (r["kind"], r["resolved"], r["content"])
+           for r in embeds_resolved(d).filter(F.col("slug") == "n/s").collect()}
+    assert got[1] == ("note", "n/t", target)
+    assert got[2] == ("block", "n/t", "uno")
+    assert got[3] == ("section", "n/t", "# A\nuno ^blk1\n## A1\ndentro")
+    assert got[4] == ("section", "n/t", "## A1\ndentro")
+    assert got[5] == ("section", "n/t", "# B\nfuera\n")
+    assert got[6][1] is None and got[6][2] is None
