@@ -220,8 +220,8 @@ def document_dates(meta: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame
 
 def strip_markup(body: Column) -> Column:
     """Plain text of a Markdown body: no code, comments, embeds or link syntax."""
-    s = F.regexp_replace(body, FENCE_RE, " ")
-    s = F.regexp_replace(s, COMMENT_RE, " ")
+    s = F.regexp_replace(body, FENCE_RE, "")
+    s = F.regexp_replace(s, COMMENT_RE, "")
     s = F.regexp_replace(s, r"!\[\[[^\]]*\]\]", "")
     s = F.regexp_replace(s, r"\[\[[^\]|]*\|([^\]]*)\]\]", "$1")
     s = F.regexp_replace(s, r"\[\[([^\]#|]*)(#[^\]|]*)?\]\]", "$1")
