@@ -248,3 +248,34 @@ SELECT precio_unitario AS precio_text,
        THEN CAST(round(try_cast({_num_text('precio_unitario', True)} AS DECIMAL(38,10)), 2)
                  AS DECIMAL(18,2)) END AS value
 FROM (SELECT DISTINCT precio_unitario FROM ventas_raw WHERE precio_unitario IS NOT NULL)"""
+
+SHARE_OF_TOP_SQL = _with("""
+SELECT rank, id_producto, importe,
+  CAST(CAST(round_even(100 * CAST(importe AS DOUBLE) /
+       CASE WHEN sum(importe) OVER () = 0 THEN 1 ELSE CAST(sum(importe) OVER () AS DOUBLE) END, 0)
+       AS BIGINT) AS VARCHAR) || '%' AS pct
+FROM (SELECT CAST(row_number() OVER (ORDER BY importe DESC, id_producto) AS INTEGER) AS rank,
+             id_producto, importe
+      FROM (SELECT id_producto, CAST(sum(importe) AS DECIMAL(38,5)) AS importe FROM silver
+            WHERE precio_unitario <= 150.00 GROUP BY id_producto)
+      ORDER BY importe DESC, id_producto LIMIT 5)
+ORDER BY rank""")
+
+SHARE_OF_TOTAL_SQL = _with("""
+SELECT id_producto, importe,
+  CASE WHEN t = 0 THEN 0 ELSE 100.0 * CAST(importe AS DOUBLE) / CAST(t AS DOUBLE) END AS share,
+  CAST(CAST(round_even(CASE WHEN t = 0 THEN 0 ELSE 100.0 * CAST(importe AS DOUBLE) / CAST(t AS DOUBLE) END, 0)
+       AS BIGINT) AS VARCHAR) || '%' AS pct
+FROM (SELECT id_producto, CAST(sum(importe) AS DECIMAL(38,5)) AS importe,
+             sum(sum(importe)) OVER () AS t
+      FROM silver GROUP BY id_producto)""")
+
+DAILY_EXTREMES_SQL = _with("""
+SELECT fecha, importe_total,
+  CASE WHEN p IS NULL OR n IS NULL THEN NULL
+       WHEN importe_total > p AND importe_total > n THEN 'pico'
+       WHEN importe_total < p AND importe_total < n THEN 'valle' END AS flag
+FROM (SELECT fecha, importe_total, lag(importe_total) OVER (ORDER BY fecha) AS p,
+             lead(importe_total) OVER (ORDER BY fecha) AS n
+      FROM (SELECT fecha, CAST(sum(unidades * precio_unitario) AS DECIMAL(38,5)) AS importe_total
+            FROM silver GROUP BY fecha))""")

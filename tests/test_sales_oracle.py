@@ -37,6 +37,10 @@ CASES = [
     (sales.daily_vs_expected, S.DAILY_VS_EXPECTED_SQL),
     (sales.batch_quality_summary, S.BATCH_QUALITY_SUMMARY_SQL),
     (sales.parse_money, S.PARSE_MONEY_SQL),
+    (sales.share_of_top, S.SHARE_OF_TOP_SQL),
+    (sales.top_product_shares_after_cleaning, S.SHARE_OF_TOP_SQL),
+    (sales.share_of_total, S.SHARE_OF_TOTAL_SQL),
+    (sales.daily_extremes, S.DAILY_EXTREMES_SQL),
 ]
 
 
