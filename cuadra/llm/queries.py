@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import byte_pairs, decontamination, simhash
+from cuadra.llm import (byte_pairs, decontamination, host_reputation, language_id, ngram_model, quality_rules, secrets,
+                        simhash)
+from cuadra.llm import personal_data as pii
+from cuadra.llm.host_reputation import UrlRule
+from cuadra.session import scratch_dir
 from cuadra.sources.tables import table_path
 
 
@@ -41,3 +45,76 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.with_decoded_bytes(encoded).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, found through a ledger of distinct contents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    ledger = secrets.update_ledger(docs, scratch_dir(spark, "secret-ledger"))
+    base = ["assign", "access", "hex"]
+    return secrets.findings_by_path(docs, ledger).select(
+        "doc_id", *map(_count_of, base),
+        F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether it is good enough to keep."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn_rules(docs, _table(spark, data_dir, "labels"))
+    stats = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(docs, rules).select(
+        "doc_id", *[F.col("stats")[s].alias(s) for s in stats], "base_failed", "kept", "rule")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the certain kinds and the places of all."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    base = [k.name for k in pii.KINDS if k.certain]
+    return pii.find_personal_data(docs).select(
+        "doc_id", *map(_count_of, base),
+        F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a model learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.train(docs.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(docs, model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
+             UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address; pages whose text is mostly marks or missing count as bad."""
+    pages = _table(spark, data_dir, "pages")
+    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    letters, marks = F.regexp_count(visible, F.lit(r"\p{L}+")), F.regexp_count(visible, F.lit(r"[!#*$%&|]+"))
+    outcomes = pages.select(host_reputation.host_of(F.col("url")).alias("host"),
+                            ((letters < 10) | (marks * 4 > letters)).alias("bad"))
+    judged = host_reputation.judge_urls(pages.select("page_id", "url"), host_reputation.host_reputations(outcomes),
+                                        URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    part = F.crc32(F.col("doc_id").cast("string")) % 10
+    return ngram_model.score_texts(docs, part != 0).select(
+        "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")
