@@ -78,7 +78,7 @@ def word_counts(docs: DataFrame, vocabulary: set[bytes], text_col: str = "text")
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()),
                                           pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
-    counted = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "word binary, n bigint")
+    counted = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(count, "word binary, n bigint")
     return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 

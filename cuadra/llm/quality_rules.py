@@ -24,13 +24,13 @@ _CUTS = [i / 32 for i in range(1, 32)]
 
 # What rules may test: shares and lengths that don't depend on a text's size.
 MEASURES = {
-    "mean_word_chars": "word_chars / n_words",
-    "symbol_share": "n_symbols / word_chars",
-    "mark_share": "n_marks / word_chars",
-    "upper_share": "n_upper / word_chars",
-    "digit_share": "n_digits / word_chars",
-    "repeated_word_share": "n_repeat_words / n_words",
-    "repeated_line_share": "n_dup_lines / n_lines",
+    "mean_word_chars": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "mark_share": ("n_marks", "word_chars"),
+    "upper_share": ("n_upper", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "repeated_word_share": ("n_repeat_words", "n_words"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
 }
 
 
@@ -97,7 +97,7 @@ class Condition:
     cut: float
 
     def column(self) -> Column:
-        value = F.coalesce(F.col(self.measure), F.lit(0.0))
+        value = F.col("measures")[self.measure]
         return value >= self.cut if self.above else value < self.cut
 
 
@@ -117,14 +117,11 @@ def _all(rule: Rule) -> Column:
 
 
 def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the struct ``stats`` of ``text_statistics`` and a column for each of MEASURES."""
+    """Add ``stats``, as ``text_statistics`` gives them, and ``measures``, a struct of MEASURES (0 for 0/0)."""
     counted = docs.withColumn("stats", text_statistics(F.col(text_col)))
-    return counted.withColumns({name: F.expr(_over_stats(e)) for name, e in MEASURES.items()})
-
-
-def _over_stats(ratio: str) -> str:
-    above, below = ratio.split(" / ")
-    return f"try_divide(stats.{above}, stats.{below})"
+    return counted.withColumn("measures", F.struct(*[
+        F.coalesce(F.try_divide(F.col("stats")[above], F.col("stats")[below]), F.lit(0.0)).alias(name)
+        for name, (above, below) in MEASURES.items()]))
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,10 +139,10 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     drawn = (labels.select(F.col(id_col).alias("_id"), (F.col(good) == 0).alias("poor")).dropna()
              .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
     examples = docs.join(F.broadcast(drawn), docs[id_col] == drawn["_id"]).select("_id", "poor", text_col)
-    measured = with_measures(examples, text_col).select("poor", *MEASURES, (
-        F.pmod(F.xxhash64("_id", F.lit("prune")), F.lit(3)) == 0).alias("held"))
-    sample = checkpoint(measured.fillna(0.0))
-    cuts = {m: sorted(set(sample.approxQuantile(m, _CUTS, 0.001))) for m in MEASURES}
+    sample = checkpoint(with_measures(examples, text_col).select("poor", "measures", (
+        F.pmod(F.xxhash64("_id", F.lit("prune")), F.lit(3)) == 0).alias("held")))
+    quantiles = sample.select("measures.*").approxQuantile(list(MEASURES), _CUTS, 0.001)
+    cuts = {m: sorted(set(values)) for m, values in zip(MEASURES, quantiles)}
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         left = decide(rules, sample).filter("rule IS NULL").drop("rule")
@@ -160,7 +157,7 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
     """Add the threshold with the largest information gain until only poor documents are covered."""
     rule: Rule = ()
     while len(rule) < MAX_CONDITIONS:
-        steps = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _step(F.col(m), values).alias("step"))
+        steps = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _step(F.col("measures")[m], values).alias("step"))
                                     for m, values in cuts.items() if values]))
         counts = (rows.filter(_all(rule)).select("poor", steps.alias("s")).groupBy("s.measure", "s.step")
                   .agg(F.count_if("poor").alias("poor"), F.count_if(~F.col("poor")).alias("good")).collect())
@@ -207,9 +204,9 @@ def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFra
 
     A document is kept if it passes the base rules and meets no learned rule.
     Null and blank texts fail the base rules. Columns of those names are
-    replaced, all others stay.
+    replaced (and ``measures`` dropped), all others stay.
     """
     judged = decide(rules, with_measures(docs, text_col))
     failed = breaks_base_rules(F.col("stats"))
     return (judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("rule").isNull())
-            .drop(*MEASURES))
+            .drop("measures"))

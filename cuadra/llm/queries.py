@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.llm import (byte_pairs, decontamination, host_reputation, language_id, ngram_model, quality_rules, secrets,
                         simhash)
 from cuadra.llm import personal_data as pii
+from cuadra.llm import repeated_passages as repeats
 from cuadra.llm.host_reputation import UrlRule
 from cuadra.session import scratch_dir
 from cuadra.sources.tables import table_path
@@ -118,3 +119,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_model.score_texts(docs, part != 0).select(
         "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of what remains."""
+    cut = repeats.cut_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
