@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ GRAM_BYTES = 32
 SHARD_BYTES = 64 << 20
 CHUNK_ROWS = 1 << 19
 _BLOCK = 1 << 20
+_NO_ID = -1 << 63
 _BASE = 0x9E3779B97F4A7C15
 _ENTRY = {"gram": np.uint64, "around": np.uint64, "doc": np.int64, "variant": np.int64, "first": np.int64,
           "n": np.uint8}
@@ -102,7 +104,7 @@ def _send(rows: Iterator[dict[str, np.ndarray]], shards: int) -> Iterator[pa.Rec
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         used = np.flatnonzero(np.diff(cuts))
         return pa.RecordBatch.from_arrays([pa.array(used, pa.int32())] + [
-            pa.array([values[order[cuts[s]:cuts[s + 1]]].tobytes() for s in used], pa.binary())
+            pa.array([zstandard.compress(values[order[cuts[s]:cuts[s + 1]]].tobytes()) for s in used], pa.binary())
             for values in columns.values()], ["shard", *columns])
 
     held, n = [], 0
@@ -118,7 +120,8 @@ def _send(rows: Iterator[dict[str, np.ndarray]], shards: int) -> Iterator[pa.Rec
 
 def _received(messages: pa.Table, kinds: dict) -> dict[str, np.ndarray]:
     """The rows of a shard whose gram occurs more than once, sorted by its columns and each only once."""
-    columns = {name: np.frombuffer(b"".join(messages[name].to_pylist()), kind) for name, kind in kinds.items()}
+    columns = {name: np.frombuffer(
+        b"".join(map(zstandard.decompress, messages[name].to_pylist())), kind) for name, kind in kinds.items()}
     _, which, times = np.unique(columns["gram"], return_inverse=True, return_counts=True)
     again = times[which] > 1
     columns = {name: values[again] for name, values in columns.items()}
@@ -174,7 +177,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ones count as one document that is listed again.
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("doc"),
+    # Both joins below use this frame as it is, so that the texts are shuffled once for the two.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
                         F.xxhash64(body).alias("variant"), body.cast("binary").alias("body"))
     n_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = 1 + n_bytes // SHARD_BYTES
@@ -189,18 +193,18 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         yield from _send((row for batch in batches for doc, variant, text, asked in zip(*batch.columns)
                           for row in _asked_windows(doc.as_py(), variant.as_py(), text.as_py(), asked.values)), shards)
 
-    once = texts.select("doc", "variant", "body")
-    settled = checkpoint(once.mapInArrow(entries, _message(_ENTRY))
+    settled = checkpoint(texts.mapInArrow(entries, _message(_ENTRY))
                          .groupBy("shard").applyInArrow(_settle, _SPANS))
     asked = settled.filter("NOT settled").groupBy("doc", "variant").agg(
         F.collect_list(F.struct("first", "n", "gram")).alias("asked"))
-    single = (once.join(asked, ["doc", "variant"])
+    single = (texts.join(asked, ["doc", "variant"])
               .mapInArrow(windows, _message(_WINDOW)).groupBy("shard").applyInArrow(_repeated_windows, _SPANS))
     repeats = settled.filter("settled").unionByName(single).groupBy("doc", "variant").agg(
         F.collect_list(F.struct("first", "n")).alias("repeats"))
     cut = F.arrow_udf(_cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return (texts.join(repeats, ["doc", "variant"], "left")
-            .select(F.col("id").alias(id_col), cut(F.col("body"), F.col("repeats")).alias("cut"))
+            .select(F.nullif("doc", F.lit(_NO_ID)).cast(docs.schema[id_col].dataType).alias(id_col),
+                    cut(F.col("body"), F.col("repeats")).alias("cut"))
             .select(id_col, "cut.*"))
 
 
