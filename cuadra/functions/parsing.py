@@ -85,8 +85,8 @@ class ParsedNumber:
         return self._cmp(">", bound)
 
     def rounded(self, scale: int, precision: int = 18) -> Column:
-        """Value rounded half-up to ``scale`` decimals."""
-        return F.round(self.wide, scale).cast(f"decimal({precision},{scale})")
+        """Value rounded half-up to ``scale`` decimals; null if it has too many digits."""
+        return F.round(self.wide, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_number(col: Column | str, decimal_comma: bool = False) -> ParsedNumber:

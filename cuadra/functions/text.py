@@ -27,19 +27,18 @@ def is_missing(col: Column | str) -> Column:
     return t.isNull() | F.lower(t).isin(MISSING_TOKENS)
 
 
-def _accent_table(ranges=((0x00C0, 0x024F), (0x1E00, 0x1EFF))) -> tuple[str, str]:
-    """Precomposed Latin letters and their base letters, derived from Unicode data.
+def _accent_table() -> tuple[str, str]:
+    """Precomposed letters of all scripts and their base letters, derived from Unicode data.
 
     A letter is listed when its canonical decomposition is one base letter
     followed only by combining marks.
     """
     src, dst = [], []
-    for lo, hi in ranges:
-        for cp in range(lo, hi + 1):
-            d = unicodedata.normalize("NFD", chr(cp))
-            if len(d) > 1 and all(unicodedata.combining(x) for x in d[1:]):
-                src.append(chr(cp))
-                dst.append(d[0])
+    for letter in map(chr, range(0x00C0, 0xD800)):
+        d = unicodedata.normalize("NFD", letter)
+        if len(d) > 1 and all(unicodedata.combining(x) for x in d[1:]):
+            src.append(letter)
+            dst.append(d[0])
     return "".join(src), "".join(dst)
 
 

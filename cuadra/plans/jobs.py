@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    bronze/_batch_id=<id>/          every landed line with lineage (replaced per batch)
+    bronze/_batch_id=<id>/_source_file=<name>/  every landed line with lineage (replaced per file)
     quarantine_csv/_batch_id=<id>/  rejected lines with reasons, CSV with header
     quarantine/_batch_id=<id>/      the same rejects as a queryable table (_row as JSON)
     silver/                         snapshot of the run's latest valid versions
@@ -37,9 +37,31 @@ CLEAN_COLUMNS = ["fecha", "id_cliente", "id_producto", "nombre_producto", "unida
                  "precio_unitario", "importe", "_ingest_ts", "_source_file", "_line", "_batch_id"]
 
 
+# Layers are read with their schema, so that one without any rows can be read too.
+_RAW = ", ".join(f"{c} string" for c in cleaning.BRONZE_FIELDS)
+_CLEAN = ("fecha date, id_cliente string, id_producto string, nombre_producto string, unidades decimal(18,3), "
+          "precio_unitario decimal(18,2), importe decimal(38,5), _ingest_ts timestamp, _source_file string, "
+          "_line int, _batch_id string, anio int, mes int")
+LAYERS = {
+    "bronze": f"{_RAW}, _line int, _ingest_ts timestamp, _valid boolean, _reason string, _batch_id string, "
+              "_source_file string",
+    "quarantine": "_reason string, _row string, _ingest_ts timestamp, _line int, _batch_id string, _source_file string",
+    "clean_ventas": _CLEAN,
+    "clean_dataset": _CLEAN,
+}
+
+
+def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A written layer as a table; empty if nothing has been written to it."""
+    path = os.path.join(root, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LAYERS[name])
+    return spark.read.schema(LAYERS[name]).parquet(path)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str], fmt: str = "parquet",
                           **options) -> None:
-    writer = (df.repartition(*cols).write.mode("overwrite")
+    writer = (df.hint("rebalance", *cols).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*cols))
     for k, v in options.items():
         writer = writer.option(k, v)
@@ -47,8 +69,11 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str], fmt: str =
 
 
 def land_bronze(bronze: DataFrame, root: str) -> None:
-    """Write bronze rows, replacing the partitions of the batches they carry."""
-    _overwrite_partitions(bronze, os.path.join(root, "bronze"), ["_batch_id"])
+    """Write bronze rows, replacing those of the same batch and file.
+
+    Files that share a batch id may arrive in different runs; each keeps its rows.
+    """
+    _overwrite_partitions(bronze, os.path.join(root, "bronze"), ["_batch_id", "_source_file"])
 
 
 def write_quarantine(validated: DataFrame, root: str) -> None:
@@ -56,10 +81,10 @@ def write_quarantine(validated: DataFrame, root: str) -> None:
     rejects = cleaning.quarantine_rows(validated)
     csv_cols = ["fecha", "id_cliente", "id_producto", "unidades", "precio_unitario",
                 "_source_file", "_ingest_ts", "_reason", "_batch_id"]
-    _overwrite_partitions(rejects.select(*csv_cols), os.path.join(root, "quarantine_csv"),
-                          ["_batch_id"], "csv", header=True)
+    _overwrite_partitions(rejects.select(*csv_cols, F.col("_source_file").alias("_file")),
+                          os.path.join(root, "quarantine_csv"), ["_batch_id", "_file"], "csv", header=True)
     table = rejects.select("_reason", "_row", "_ingest_ts", "_source_file", "_line", "_batch_id")
-    _overwrite_partitions(table, os.path.join(root, "quarantine"), ["_batch_id"])
+    _overwrite_partitions(table, os.path.join(root, "quarantine"), ["_batch_id", "_source_file"])
 
 
 def write_silver_snapshot(spark: SparkSession, silver: DataFrame, root: str) -> None:
@@ -78,8 +103,11 @@ def merge_clean(spark: SparkSession, silver: DataFrame, root: str,
     staging = os.path.join(root, "_staging", "clean_ventas")
     merged = merge_into_partitioned(spark, table, staging, rows, SALE_KEY, ["anio", "mes"],
                                     version=version or VERSION_ORDER, mode="upsert")
-    (silver.select("_batch_id").distinct().write.mode("append")
-     .parquet(os.path.join(root, "ledger_merged")))
+    path = os.path.join(root, "ledger_merged")
+    batches = silver.select("_batch_id").distinct()
+    if path_exists(spark, path):
+        batches = batches.join(spark.read.schema("_batch_id string").parquet(path), "_batch_id", "left_anti")
+    batches.write.mode("append").parquet(path)
     return merged
 
 
@@ -87,14 +115,11 @@ def register_layers(spark: SparkSession, root: str) -> None:
     """Expose the layers and the gold daily view to SQL as temporary views."""
     for name, sub in [("raw_ventas", "bronze"), ("quarantine_ventas", "quarantine"),
                       ("clean_ventas", "clean_ventas")]:
-        path = os.path.join(root, sub)
-        if path_exists(spark, path):
-            spark.read.parquet(path).createOrReplaceTempView(name)
-    if path_exists(spark, os.path.join(root, "clean_ventas")):
-        spark.sql("""CREATE OR REPLACE TEMP VIEW ventas_diarias AS
-                     SELECT fecha, CAST(SUM(unidades * precio_unitario) AS DECIMAL(38,5)) AS importe_total,
-                            COUNT(*) AS lineas
-                     FROM clean_ventas GROUP BY fecha""")
+        read_layer(spark, root, sub).createOrReplaceTempView(name)
+    spark.sql("""CREATE OR REPLACE TEMP VIEW ventas_diarias AS
+                 SELECT fecha, CAST(SUM(unidades * precio_unitario) AS DECIMAL(38,5)) AS importe_total,
+                        COUNT(*) AS lineas
+                 FROM clean_ventas GROUP BY fecha""")
 
 
 def write_report_tables(spark: SparkSession, validated: DataFrame, silver: DataFrame,
@@ -120,7 +145,7 @@ def sales_batch_job(spark: SparkSession, drops_dir: str, files: DataFrame, root:
     bronze = cleaning.lineage_rows(lines, files, with_rank=False)
     land_bronze(bronze.select(*cleaning.BRONZE_FIELDS, "_source_file", "_line", "_ingest_ts",
                               "_batch_id"), root)
-    landed = spark.read.parquet(os.path.join(root, "bronze"))
+    landed = read_layer(spark, root, "bronze")
     if only is not None:
         landed = landed.filter(F.col("_source_file").isin(only))
     validated = validate(landed, "strict")
@@ -143,24 +168,24 @@ def sales_ingest_stage(spark: SparkSession, drops_dir: str, files: DataFrame, ro
     write_quarantine(checked, root)
     (checked.select("_batch_id").distinct().write.mode("overwrite")
      .parquet(os.path.join(root, "ledger_landed")))
-    return spark.read.parquet(os.path.join(root, "bronze")).select(*cols)
+    return read_layer(spark, root, "bronze").select(*cols)
 
 
 def sales_clean_stage(spark: SparkSession, root: str) -> DataFrame:
     """Stage two: all of bronze -> valid, typed, deduplicated; replace the clean dataset."""
-    bronze = spark.read.parquet(os.path.join(root, "bronze"))
+    bronze = read_layer(spark, root, "bronze")
     silver = cleaning.dedupe_latest(cleaning.typed_sales(validate(bronze, "strict")))
     clean = silver.withColumn("anio", F.year("fecha")).withColumn("mes", F.month("fecha"))
     path = os.path.join(root, "clean_dataset")
-    clean.repartition("anio", "mes").write.mode("overwrite").partitionBy("anio", "mes").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView("clean_ventas_dataset")
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS, "anio", "mes")
+    clean.hint("rebalance", "anio", "mes").write.mode("overwrite").partitionBy("anio", "mes").parquet(path)
+    read_layer(spark, root, "clean_dataset").createOrReplaceTempView("clean_ventas_dataset")
+    return read_layer(spark, root, "clean_dataset").select(*CLEAN_COLUMNS, "anio", "mes")
 
 
 def sales_report_job(spark: SparkSession, root: str, layout: str = "script") -> DataFrame:
     """Stage three: the Markdown report over the clean dataset and the quarantine."""
-    silver = spark.read.parquet(os.path.join(root, "clean_dataset")).select(*CLEAN_COLUMNS)
-    bronze = spark.read.parquet(os.path.join(root, "bronze"))
+    silver = read_layer(spark, root, "clean_dataset").select(*CLEAN_COLUMNS)
+    bronze = read_layer(spark, root, "bronze")
     validated = validate(bronze, "strict")
     text = report_mod.sales_report(silver, validated, layout)
     return spark.createDataFrame([(text,)], "report string")
@@ -198,7 +223,7 @@ def ingest_new_files(spark: SparkSession, drops_dir: str, files: DataFrame, root
     bronze = cleaning.lineage_rows(lines, batch, with_rank=False)
     land_bronze(bronze.select(*cleaning.BRONZE_FIELDS, "_source_file", "_line", "_ingest_ts",
                               "_batch_id"), root)
-    landed = spark.read.parquet(os.path.join(root, "bronze")).filter(F.col("_source_file").isin(names))
+    landed = read_layer(spark, root, "bronze").filter(F.col("_source_file").isin(names))
     validated = validate(landed, "strict")
     write_quarantine(validated, root)
     silver = cleaning.dedupe_latest(cleaning.typed_sales(validated))

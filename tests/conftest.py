@@ -1,81 +1,18 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from cuadra.session import build_session
 
-TABLES = ["ventas_raw", "drop_files", "productos_raw", "conteo_esperado", "ventas_eventos",
-          "notas", "nota_cambios"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
     yield session
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return ("num", round(float(v), 6))
-    if isinstance(v, float):
-        return ("num", None if math.isnan(v) else round(v, 6))
-    if isinstance(v, int) and not isinstance(v, bool):
-        return ("num", float(v))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v)
-    if isinstance(v, (list, tuple)):
-        return ("list", tuple(_norm(x) for x in v))
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return ("v", v)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
-    if not ordered:
-        spark_rows = sorted(spark_rows, key=repr)
-        duck_rows = sorted(duck_rows, key=repr)
-    assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
-    for a, b in zip(spark_rows, duck_rows):
-        assert a == b, (a, b)

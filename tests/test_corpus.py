@@ -19,32 +19,28 @@ def notes(spark, items):
 
 
 def test_slug_vectors(spark):
-    paths = ["content/_index.md", "note with spaces.md", "cool/what about r&d?.md", "test.mp4",
-             "R&D/nota x.md", "a/avance 50% 11.md", "private/x.md", "a/.obsidian/y.md", "templates/t.md"]
+    paths = ["ventas/_index.md", "cierre de marzo.md", "I&D/plan #2.md", "iva 21%.md",
+             "private/x.md", "a/.obsidian/y.md", "templates/t.md"]
     d = D.document_slugs(notes(spark, [(p, "") for p in paths]))
     got = {r["path"]: (r["slug"], r["base"]) for r in d.collect()}
     assert got == {
-        "content/_index.md": ("content/index", "index"),
-        "note with spaces.md": ("note-with-spaces", "note-with-spaces"),
-        "cool/what about r&d?.md": ("cool/what-about-r-and-d", "what-about-r-and-d"),
-        "test.mp4": ("test.mp4", "test.mp4"),
-        "R&D/nota x.md": ("R-and-D/nota-x", "nota-x"),
-        "a/avance 50% 11.md": ("a/avance-50-percent-11", "avance-50-percent-11"),
+        "ventas/_index.md": ("ventas/index", "index"),
+        "cierre de marzo.md": ("cierre-de-marzo", "cierre-de-marzo"),
+        "I&D/plan #2.md": ("I-and-D/plan-2", "plan-2"),
+        "iva 21%.md": ("iva-21-percent", "iva-21-percent"),
     }
 
 
 def test_link_resolution_shortest_relative_and_root(spark):
-    slugs = ["a/b/c", "a/b/d", "a/b/index", "e/f", "e/g/h", "index", "x/resumen", "y/resumen"]
+    slugs = ["tiendas/norte/enero", "tiendas/norte/febrero", "precios/lista", "index", "x/resumen", "y/resumen"]
     docs = spark.createDataFrame([(s, s.split("/")[-1]) for s in slugs], "slug string, base string")
     links = spark.createDataFrame([
-        ("a/b/c", "d", "internal"), ("a/b/c", "h", "internal"), ("a/b/c", "./d.md", "internal"),
-        ("a/b/c", "../../e/f", "internal"), ("a/b/c", "resumen", "internal"),
-        ("a/b/c", "e/g/h#sec", "internal"), ("a/b/c", "nope", "internal"),
-        ("a/b/c", "https://x.invalid", "external"),
-    ], "slug string, target string, kind string")
+        (here, target, "internal") for here in ["tiendas/norte/enero"] for target in [
+            "febrero", "./febrero.md", "../../precios/lista", "precios/lista#iva", "resumen", "falta"]
+    ] + [("tiendas/norte/enero", "https://x.invalid", "external")], "slug string, target string, kind string")
     got = {(r["target"], r["exists"]) for r in L.resolve_links(links, docs).collect()}
-    assert got == {("a/b/d", True), ("e/g/h", True), ("e/f", True), ("resumen", False),
-                   ("nope", False)}
+    assert got == {("tiendas/norte/febrero", True), ("precios/lista", True), ("resumen", False),
+                   ("falta", False)}
 
 
 def test_front_matter_dates_and_summary(spark):

@@ -11,15 +11,12 @@ COLS = "fecha string, id_cliente string, id_producto string, nombre_producto str
 
 # (fecha, cliente, producto, unidades, precio) -> strict reasons
 STRICT = [
-    (("2025-01-01", "C001", "P001", "-1", "10.00"), ["unidades negativas"]),
-    (("2025-13-01", "C002", "P002", "2", "20.00"), ["fecha inválida o faltante"]),
-    (("2025-01-01", "", "P003", "3", "30.00"), ["id_cliente faltante"]),
-    (("2025-01-01", "C004", "", "1", "40.00"), ["id_producto faltante"]),
-    (("2025-01-01", "C005", "P005", "0", "50.00"), ["unidades cero"]),
-    (("2025-01-01", "C006", "P006", "2", "doce"), ["precio no numérico o faltante"]),
-    (("2025-01-01", "C007", "P007", "tres", "60.00"), ["unidades no numéricas"]),
-    (("2025-01-01", "C009", "P009", "1", ""), ["precio no numérico o faltante"]),
-    (("2025-01-01", "C010", "P010", "-100", "1000.00"), ["unidades negativas"]),
+    (("2025-06-30", "C417", "P082", "-7", "3.20"), ["unidades negativas"]),
+    (("2025-06-31", "C417", "P082", "7", "3.20"), ["fecha inválida o faltante"]),
+    (("2025-06-30", " \t", "P082", "0.0", "3.20"), ["id_cliente faltante", "unidades cero"]),
+    (("2025-06-30", "C417", "nan", "7", "gratis"), ["id_producto faltante", "precio no numérico o faltante"]),
+    (("2025-06-30", "C417", "P082", "una docena", None), ["unidades no numéricas", "precio no numérico o faltante"]),
+    (("2025-06-30", "C417", "P082", "7", "12345678901234567890"), ["precio fuera de rango"]),
     (("2025-01-01", "C001", "P001", "100", "0"), []),
     (("2025-01-01", "C001", "P001", "2.5", "1000"), []),
     (("2025-01-01", "C001", "P001", "101", "12,50"), ["unidades fuera de rango"]),
@@ -75,20 +72,17 @@ def test_basic_is_lenient_and_implied_by_strict(spark):
     for line, ok in strict.items():
         if ok:
             assert basic[line] == []
-    assert basic[16] == []
-    assert basic[5] == ["unidades cero"]
-    assert basic[12] == []
+    assert basic[13] == []
+    assert basic[3] == ["id_cliente faltante", "unidades cero"]
+    assert basic[9] == []
 
 
 def test_first_failure_reports_one_code(spark):
     got = _by_line(validate_first_failure(_frame(spark, STRICT)), "_reason")
-    assert got[1] == "unidades_no_positivas"
-    assert got[2] == "parse_fecha"
-    assert got[3] is None
-    assert got[6] == "parse_precio"
-    assert got[7] == "parse_unidades"
-    assert got[12] == "parse_precio"
-    assert got[10] == "precio_no_positivo"
+    assert [got[line] for line in (1, 2, 3, 4, 5)] == [
+        "unidades_no_positivas", "parse_fecha", "unidades_no_positivas", "parse_precio", "parse_unidades"]
+    assert got[7] == "precio_no_positivo"
+    assert got[9] == "parse_precio"
 
 
 def test_mask_differs_from_strict_only_on_zero_units(spark):
@@ -108,3 +102,12 @@ def test_domain_integer_units(spark, units, ok):
     df = spark.createDataFrame([("2025-01-01", "C1", "P12", None, units, "1", "f", 1)], COLS)
     reasons = validate(df, "domain").first()["_reasons"]
     assert ("unidades_entero" not in reasons) == ok
+
+
+def test_long_prices_and_accents_of_any_script(spark):
+    from cuadra.functions.parsing import money_value
+    from cuadra.functions.text import standard_text
+
+    rows = spark.createDataFrame([("12345678901234567890", "Ελλάδα й Ñandú")], "price string, name string")
+    got = rows.select(money_value("price").alias("price"), standard_text(rows.name).alias("name")).first()
+    assert got.price is None and got.name == "Ελλαδα и Nandu"

@@ -6,7 +6,7 @@ import pytest
 
 from cuadra.plans import sales
 from cuadra.plans import sales_sql as S
-from conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
+from table_comparison import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (sales.validate_strict, S.VALIDATE_STRICT_SQL),
