@@ -142,7 +142,8 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     sample = checkpoint(with_measures(examples, text_col).select("poor", "measures", (
         F.pmod(F.xxhash64("_id", F.lit("prune")), F.lit(3)) == 0).alias("held")))
     quantiles = sample.select("measures.*").approxQuantile(list(MEASURES), _CUTS, 0.001)
-    cuts = {m: sorted(set(values)) for m, values in zip(MEASURES, quantiles)}
+    # The least cut tells texts that have any of what is measured from those that have none.
+    cuts = {m: sorted({1e-9, *values}) for m, values in zip(MEASURES, quantiles)}
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         left = decide(rules, sample).filter("rule IS NULL").drop("rule")
