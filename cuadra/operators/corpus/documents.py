@@ -200,20 +200,23 @@ def parse_note_date(col: Column) -> Column:
     return F.coalesce(F.coalesce(day, us).cast("timestamp"), iso)
 
 
-def document_dates(meta: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """created, modified (file time when absent) and published (now when absent)."""
+def with_dates(meta: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Add created, modified (file time when absent) and published (now when absent)."""
     now_lit = F.lit(now).cast("timestamp")
 
     def resolve(src: str, fallback: Column) -> Column:
         raw = F.col(f"_h.{src}")
         return F.when(raw.isNull(), fallback).otherwise(F.coalesce(parse_note_date(raw), now_lit))
 
-    return meta.select(
-        "slug",
-        resolve("created", F.col("modified")).alias("created"),
-        resolve("modified", F.col("modified")).alias("modified"),
-        resolve("published", now_lit).alias("published"),
-    )
+    return meta.withColumns({
+        "created": resolve("created", F.col("modified")),
+        "modified": resolve("modified", F.col("modified")),
+        "published": resolve("published", now_lit),
+    })
+
+
+def document_dates(meta: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return with_dates(meta, now).select("slug", "created", "modified", "published")
 
 
 # ---- plain text, summaries and reading stats ------------------------------------
@@ -247,14 +250,17 @@ def lead_sentences(plain: Column, limit: int = 150, cut: int = 300) -> Column:
         .otherwise(acc)
 
 
-def document_summaries(meta: DataFrame) -> DataFrame:
+def with_summary(meta: DataFrame) -> DataFrame:
+    """Add the body as ``plain`` text; ``description`` defaults to its leading sentences."""
     plain = strip_markup(body_of(F.col("text")))
     desc = F.col("description")
     given = desc.isNotNull() & (F.trim(desc) != "")
-    with_plain = meta.withColumn("plain", plain)
-    return with_plain.select(
-        "slug", "plain",
-        F.when(given, desc).otherwise(lead_sentences(F.col("plain"))).alias("description"))
+    return meta.withColumn("plain", plain).withColumn(
+        "description", F.when(given, desc).otherwise(lead_sentences(F.col("plain"))))
+
+
+def document_summaries(meta: DataFrame) -> DataFrame:
+    return with_summary(meta).select("slug", "plain", "description")
 
 
 def reading_stats(summaries: DataFrame, wpm: int = 200) -> DataFrame:

@@ -27,16 +27,16 @@ def with_parents(tags: Column) -> Column:
         lambda i: F.array_join(F.slice(F.split(t, "/"), 1, i), "/"))))
 
 
-def tag_index(meta: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
+def tag_index(dated: DataFrame, k: int = 10) -> DataFrame:
     """Per tag: number of notes and the first ``k`` notes (newest, then title, slug).
 
+    ``dated`` is note metadata with its dates (``documents.with_dates``).
     The per-tag top-k is a ``row_number <= k`` filter, which Spark plans with a
     partial group limit before the shuffle, so a tag carried by a large share
     of notes still sends at most ``k`` rows per task to its reducer.
     """
-    tagged = meta.select("slug", "title", F.explode(F.array_distinct(
+    tagged = dated.select("slug", "title", "modified", F.explode(F.array_distinct(
         with_parents(F.concat(F.col("tags"), inline_tags(F.col("text")))))).alias("tag")).distinct()
-    tagged = tagged.join(dates.select("slug", "modified"), "slug")
     counts = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("tag").orderBy(F.desc("modified"), F.lower("title"), "slug")
     first = (tagged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
@@ -48,15 +48,18 @@ def tag_index(meta: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
 def natural_key(name: Column) -> Column:
     """Sort key comparing digit runs as numbers, case-insensitively."""
     parts = F.regexp_extract_all(F.lower(name), F.lit(r"([0-9]+|[^0-9]+)"), 1)
-    return F.concat_ws("", F.transform(parts, lambda p: F.when(
-        p.rlike(r"^[0-9]+$"), F.lpad(F.regexp_replace(p, "^0+(?=.)", ""), 40, "0")).otherwise(p)))
 
+    def by_length(run: Column) -> Column:
+        digits = F.regexp_replace(run, "^0+(?=.)", "")
+        return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
 
-def folder_index(slugs: DataFrame, dates: DataFrame) -> DataFrame:
+    return F.concat_ws("", F.transform(parts, lambda p: F.when(p.rlike(r"^[0-9]+$"), by_length(p)).otherwise(p)))
+
+
+def folder_index(dates: DataFrame) -> DataFrame:
     """Folders (proper slug prefixes) with parent, depth, children and latest date."""
     segs = F.split("slug", "/")
-    rows = (slugs.join(dates.select("slug", "modified"), "slug")
-            .select("slug", "modified", segs.alias("segs"))
+    rows = (dates.select("slug", "modified", segs.alias("segs"))
             .filter(F.size("segs") > 1)
             .select("slug", "modified", "segs",
                     F.explode(F.sequence(F.lit(1), F.size("segs") - 1)).alias("d")))
@@ -140,7 +143,7 @@ def parse_queries(spark, queries: list[str]) -> DataFrame:
     return q.select(
         "query", is_tag.alias("is_tag"),
         F.when(is_tag, F.regexp_replace(F.element_at(toks, 1), "^#", "")).alias("tag"),
-        F.when(is_tag, F.slice(toks, 2, 1 << 20)).otherwise(toks).alias("terms"))
+        F.when(is_tag, F.slice(toks, F.lit(2), F.size(toks))).otherwise(toks).alias("terms"))
 
 
 def _matches(sidx: DataFrame, qterms: DataFrame, field_filter: Column) -> DataFrame:

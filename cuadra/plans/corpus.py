@@ -96,22 +96,16 @@ def graph_neighbourhood(spark, data_dir, depth: int = 2):
 
 
 def tag_index(spark, data_dir):
-    m = meta(spark, data_dir)
-    return X.tag_index(m, D.document_dates(m))
+    return X.tag_index(D.with_dates(meta(spark, data_dir)))
 
 
 def folder_index(spark, data_dir):
-    m = meta(spark, data_dir)
-    return X.folder_index(m.select("slug"), D.document_dates(m))
+    return X.folder_index(document_dates(spark, data_dir))
 
 
 def published_rows(meta_df: DataFrame) -> DataFrame:
     """Published notes (draft filter) with dates and summaries attached."""
-    dates = D.document_dates(meta_df).select("slug", "modified")
-    summ = D.document_summaries(meta_df).select("slug", "plain", F.col("description").alias("_desc"))
-    return (meta_df.filter(~F.col("draft")).drop("modified", "description")
-            .join(dates, "slug").join(summ, "slug")
-            .withColumnRenamed("_desc", "description"))
+    return D.with_summary(D.with_dates(meta_df.filter(~F.col("draft"))))
 
 
 def recent_documents(spark, data_dir):
@@ -159,15 +153,7 @@ def resolve_embeds(spark, data_dir):
 
 def embeds_resolved(d: DataFrame) -> DataFrame:
     """Every embed of the notes ``d`` (slugged) with the text it resolves to."""
-    emb = L.embeds(d)
-    as_links = emb.select("slug", F.col("target"), F.lit("internal").alias("kind"))
-    res = L.resolve_links(as_links, d.select("slug", "base")).select(
-        F.col("source").alias("slug"), F.col("target").alias("resolved"), "exists")
-    slugged = emb.withColumn("_t", D.path_slug(F.col("target")))
-    target_of = (slugged.join(res, "slug")
-                 .filter(F.col("_t") == F.element_at(F.split("resolved", "/"), -1))
-                 .select("slug", "pos", "resolved", "exists").dropDuplicates(["slug", "pos"]))
-    e = emb.join(target_of, ["slug", "pos"], "left")
+    e = L.resolve_each(L.embeds(d), d.select("slug", "base"))
     kind = (F.when(F.col("anchor").isNull(), F.lit("note"))
             .when(F.col("anchor").startswith("^"), F.lit("block")).otherwise(F.lit("section")))
     e = e.withColumn("kind", kind)
@@ -251,13 +237,13 @@ def corpus_index_job(spark: SparkSession, notes_root: str, out: str) -> DataFram
     m = checkpoint(D.document_metadata(d))
     resolved = checkpoint(resolved_from(d))
     index = checkpoint(X.content_index(published_rows(m), resolved))
-    index.orderBy("slug").write.mode("overwrite").json(os.path.join(out, "content_index"))
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    index.orderBy("slug").write.mode("overwrite").options(**exact_times).json(os.path.join(out, "content_index"))
     (index.select("slug", F.concat(F.lit("/"), F.col("slug")).alias("url"), F.col("date").alias("lastmod"))
      .orderBy("slug").write.mode("overwrite").parquet(os.path.join(out, "sitemap")))
     X.alias_map(m).write.mode("overwrite").parquet(os.path.join(out, "aliases"))
-    dates = D.document_dates(m)
-    X.tag_index(m, dates).write.mode("overwrite").parquet(os.path.join(out, "tags"))
-    X.folder_index(m.select("slug"), dates).write.mode("overwrite").parquet(os.path.join(out, "folders"))
+    X.tag_index(D.with_dates(m)).write.mode("overwrite").parquet(os.path.join(out, "tags"))
+    X.folder_index(D.document_dates(m)).write.mode("overwrite").parquet(os.path.join(out, "folders"))
     L.link_graph(resolved).write.mode("overwrite").parquet(os.path.join(out, "link_graph"))
     X.search_index(index).write.mode("overwrite").parquet(os.path.join(out, "search_index"))
-    return spark.read.schema(index.schema).json(os.path.join(out, "content_index"))
+    return spark.read.schema(index.schema).options(**exact_times).json(os.path.join(out, "content_index"))

@@ -88,11 +88,10 @@ def test_tags_with_parents_and_folders(spark):
              ("f/a2.md", "")]
     d = D.document_slugs(notes(spark, items))
     m = D.document_metadata(d)
-    dates = D.document_dates(m)
-    tags = {r["tag"]: (r["n"], r["notes"]) for r in X.tag_index(m, dates).collect()}
+    tags = {r["tag"]: (r["n"], r["notes"]) for r in X.tag_index(D.with_dates(m)).collect()}
     assert tags["x"][0] == 2 and tags["x/y"] == (1, ["f/a"]) and tags["inline"][0] == 1
     assert "2025" not in tags and "oculto" not in tags
-    folders = {r["folder"]: r for r in X.folder_index(m.select("slug"), dates).collect()}
+    folders = {r["folder"]: r for r in X.folder_index(D.document_dates(m)).collect()}
     assert folders["f"]["children"] == ["sub", "a", "a2", "a10", "b"]
     assert folders["f"]["notes"] == 4 and folders["f"]["folders"] == 1
     assert folders["f/sub"]["parent"] == "f" and folders["f/sub"]["depth"] == 2
@@ -114,7 +113,7 @@ def test_changes_last_event_wins(spark):
 def test_embeds_resolve_note_block_and_section(spark):
     from cuadra.plans.corpus import embeds_resolved
     target = "intro\n# A\nuno ^blk1\n## A1\ndentro\n# B\nfuera\n"
-    src = "![[t]] ![[t#^blk1]] ![[t#A]] ![[t#A1]] ![[t#B]] ![[falta#x]]"
+    src = "![[t]] ![[t#^blk1]] ![[t#A]] ![[t#A1]] ![[t#B]] ![[falta#x]] ![[n/t#^blk1]] ![[../n/t#A1]]"
     d = D.document_slugs(notes(spark, [("n/t.md", target), ("n/s.md", src)]))
     got = {r["pos"]: (r["kind"], r["resolved"], r["content"])
            for r in embeds_resolved(d).filter(F.col("slug") == "n/s").collect()}
@@ -124,3 +123,11 @@ def test_embeds_resolve_note_block_and_section(spark):
     assert got[4] == ("section", "n/t", "## A1\ndentro")
     assert got[5] == ("section", "n/t", "# B\nfuera\n")
     assert got[6][1] is None and got[6][2] is None
+    assert got[7] == got[2] and got[8] == got[4]
+
+
+def test_numbers_of_any_length_sort_by_value(spark):
+    names = ["n2", "n10", "n" + "9" * 45, "n1" + "0" * 45, "n007x"]
+    rows = spark.createDataFrame([(n,) for n in reversed(names)], "name string")
+    got = [r["name"] for r in rows.orderBy(X.natural_key(F.col("name"))).collect()]
+    assert got == ["n2", "n007x", "n10", "n" + "9" * 45, "n1" + "0" * 45]
