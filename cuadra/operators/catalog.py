@@ -85,8 +85,18 @@ def daily_product_sales(fact: DataFrame) -> DataFrame:
     return agg.withColumn("ticket_medio", F.col("importe").cast("double") / F.col("lineas"))
 
 
+def product_totals(silver: DataFrame) -> DataFrame:
+    """Revenue and units per product, small enough to look up each product's category once."""
+    return silver.groupBy("id_producto").agg(
+        F.sum((F.col("unidades") * F.col("precio_unitario")).cast(AMOUNT)).cast(AMOUNT).alias("importe"),
+        F.sum("unidades").cast(UNITS).alias("unidades"))
+
+
 def category_sales(fact: DataFrame) -> DataFrame:
-    """Revenue and units per category with its rank and the total units."""
+    """Revenue and units per category with its rank and the total units.
+
+    ``fact`` has a category, revenue and units in each row: single sales or totals.
+    """
     from cuadra.operators.ranking import global_rank
     per = fact.groupBy("categoria").agg(F.sum("importe").cast(AMOUNT).alias("importe"),
                                        F.sum("unidades").cast(UNITS).alias("unidades"))

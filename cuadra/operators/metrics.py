@@ -82,10 +82,10 @@ def daily_customers_approx(silver: DataFrame, rsd: float = 0.01,
     Sketches merge map-side, so no day's customers meet in one task. Days
     whose estimate is small (under twice ``exact_below``) are recounted
     exactly; those days hold few customers, so the recount is cheap and makes
-    small counts exact. The narrow (day, customer, amount) projection is
-    checkpointed because both passes read it.
+    small counts exact. Both passes read the checkpointed totals per day and
+    customer.
     """
-    silver = checkpoint(silver.select("fecha", "id_cliente", "importe"))
+    silver = checkpoint(silver.groupBy("fecha", "id_cliente").agg(F.sum("importe").alias("importe")))
     est = silver.groupBy("fecha").agg(
         F.sum("importe").cast(AMOUNT).alias("importe_total"),
         F.approx_count_distinct("id_cliente", rsd).alias("_est"))
@@ -146,9 +146,10 @@ def sales_profile(silver: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
         F.min(F.col("cum") - F.col("w")).alias("_base"), F.sum("w").alias("n"),
         (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    spread_sq = (cum.join(per.select("measure", "mean"), "measure")
+    # One row per measure, so it is broadcast to the distinct values.
+    spread_sq = (cum.join(F.broadcast(per.select("measure", "mean")), "measure")
                  .groupBy("measure").agg(F.sum(F.col("w") * (F.col("v") - F.col("mean")) ** 2).alias("_ss")))
-    ranks = cum.join(per.select("measure", "_base"), "measure").select(
+    ranks = cum.join(F.broadcast(per.select("measure", "_base")), "measure").select(
         "measure", "v", (F.col("cum") - F.col("w") - F.col("_base") + 1).alias("first"),
         (F.col("cum") - F.col("_base")).alias("last"))
     wanted = per.select("measure", "n", F.explode(F.array(*[

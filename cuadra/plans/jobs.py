@@ -199,25 +199,23 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
                                      "rejected long")
 
 
-def ingest_new_files(spark: SparkSession, drops_dir: str, files: DataFrame, root: str,
-                     max_files: int | None = None, fail_before_ledger: bool = False) -> int:
-    """Load drop files not yet in the ledger, oldest rank first; return how many.
-
-    A file is skipped when the ledger holds its name with the same batch id.
-    ``max_files`` models a run that stops after that many files. The ledger is
-    appended only after bronze, quarantine and the clean merge are written, so
-    a run that stops earlier is simply redone: bronze partitions are replaced
-    and the clean merge is idempotent.
-    """
+def files_to_load(spark: SparkSession, files: DataFrame, root: str, max_files: int | None = None) -> list[str]:
+    """Names of the files that the ledger lacks, or has with another batch id, oldest rank first."""
     done = ledger(spark, root).select("file_name", "_batch_id")
     todo = (drop_manifest(files).join(batch_fingerprint(files), "file_name")
             .join(done, ["file_name", "_batch_id"], "left_anti")
             .orderBy("rank"))
     if max_files is not None:
         todo = todo.limit(max_files)
-    names = [r["file_name"] for r in todo.select("file_name").collect()]
-    if not names:
-        return 0
+    return [r["file_name"] for r in todo.select("file_name").collect()]
+
+
+def load_files(spark: SparkSession, drops_dir: str, files: DataFrame, names: list[str], root: str) -> DataFrame:
+    """Land the named files, quarantine their rejects and merge the rest; return the validated lines.
+
+    Loading files again replaces their bronze partitions and merges the same
+    versions, so it changes nothing.
+    """
     batch = files.filter(F.col("file_name").isin(names))
     lines = read_drops(spark, drops_dir, batch, [os.path.join(drops_dir, n) for n in names])
     bronze = cleaning.lineage_rows(lines, batch, with_rank=False)
@@ -228,8 +226,21 @@ def ingest_new_files(spark: SparkSession, drops_dir: str, files: DataFrame, root
     write_quarantine(validated, root)
     silver = cleaning.dedupe_latest(cleaning.typed_sales(validated))
     merge_clean(spark, silver, root)
-    if fail_before_ledger:
-        return len(names)
+    return validated
+
+
+def ingest_new_files(spark: SparkSession, drops_dir: str, files: DataFrame, root: str,
+                     max_files: int | None = None) -> int:
+    """Load at most ``max_files`` drop files that are not yet in the ledger; return how many.
+
+    The ledger is appended only after all other writes, so a run that stops
+    earlier is simply redone.
+    """
+    names = files_to_load(spark, files, root, max_files)
+    if not names:
+        return 0
+    validated = load_files(spark, drops_dir, files, names, root)
+    batch = files.filter(F.col("file_name").isin(names))
     counts = validated.groupBy(F.col("_source_file").alias("file_name")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("_valid").alias("valid"),
         F.count_if(~F.col("_valid")).alias("rejected"))

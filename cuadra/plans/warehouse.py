@@ -86,11 +86,8 @@ def sales_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(out, "quarantine_huerfanos"))
     fact = fact_from(silver, dim)
     table = os.path.join(out, "fact_ventas")
-    for attempt in range(2):
-        # The second pass replays the same batch: replace-by-key leaves the table unchanged.
-        merge.merge_into_partitioned(spark, table, os.path.join(out, f"_staging{attempt}"),
-                                     fact, SALE_KEY, ["fecha"], mode="replace")
-    return spark.read.parquet(table).select(*fact.columns)
+    return merge.merge_into_partitioned(spark, table, os.path.join(out, "_staging"), fact, SALE_KEY, ["fecha"],
+                                        mode="replace")
 
 
 def catalog_orphans(spark, data_dir):
@@ -113,7 +110,9 @@ def daily_product_sales(spark, data_dir):
 
 
 def category_sales(spark, data_dir):
-    return catalog.category_sales(fact(spark, data_dir))
+    per_product = catalog.product_totals(sales.silver(spark, data_dir))
+    categories = dimension(spark, data_dir).select("id_producto", "categoria")
+    return catalog.category_sales(per_product.join(categories, "id_producto"))
 
 
 def daily_category_sales(spark, data_dir):
