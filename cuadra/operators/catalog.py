@@ -46,15 +46,19 @@ def catalog_quarantine(validated: DataFrame) -> DataFrame:
         "_source_file", "_line", "id", "nombre", "categoria", "precio_lista", "_ingest_ts", "_reason")
 
 
-def product_dimension(validated: DataFrame) -> DataFrame:
-    """Latest valid catalogue line per product; a newer bad line never wins."""
-    typed = validated.filter(F.col("_valid")).select(
+def listed_products(validated: DataFrame) -> DataFrame:
+    """Valid catalogue lines as typed values."""
+    return validated.filter(F.col("_valid")).select(
         trim_blanks("id").alias("id_producto"),
         trim_blanks("nombre").alias("nombre"),
         standard_category(F.col("categoria")).alias("categoria"),
         money_value("precio_lista").alias("precio_lista"),
         *CATALOG_ORDER)
-    latest = latest_per_key(typed, ["id_producto"], CATALOG_ORDER)
+
+
+def product_dimension(validated: DataFrame) -> DataFrame:
+    """Latest valid catalogue line per product; a newer bad line never wins."""
+    latest = latest_per_key(listed_products(validated), ["id_producto"], CATALOG_ORDER)
     return latest.select("id_producto", "nombre", "categoria", "precio_lista", "_ingest_ts")
 
 

@@ -136,48 +136,48 @@ def search_index(index: DataFrame) -> DataFrame:
 
 
 def parse_queries(spark, queries: list[str]) -> DataFrame:
-    """Query texts to (query, is_tag, tag, terms): a leading '#' names a tag."""
+    """Query texts to (query, terms, in_tags, tag).
+
+    ``#tag`` alone searches the tags for the tag. ``#tag words`` searches the
+    text for the words, in notes that have the tag.
+    """
     q = spark.createDataFrame([(x,) for x in queries], "query string")
     toks = _tokens(F.col("query"))
-    is_tag = F.col("query").startswith("#")
+    first = F.coalesce(F.get(toks, F.lit(0)), F.lit(""))
+    is_tag = first.startswith("#")
+    tag = F.regexp_replace(first, "^#", "")
+    alone = F.size(toks) == 1
     return q.select(
-        "query", is_tag.alias("is_tag"),
-        F.when(is_tag, F.regexp_replace(F.element_at(toks, 1), "^#", "")).alias("tag"),
-        F.when(is_tag, F.slice(toks, F.lit(2), F.size(toks))).otherwise(toks).alias("terms"))
+        "query",
+        F.when(is_tag & alone, F.array(tag)).when(is_tag, F.slice(toks, F.lit(2), F.size(toks)))
+        .otherwise(toks).alias("terms"),
+        (is_tag & alone).alias("in_tags"), F.when(is_tag & ~alone, tag).alias("tag"))
 
 
-def _matches(sidx: DataFrame, qterms: DataFrame, field_filter: Column) -> DataFrame:
-    """(query, slug, field, i, best_pos) where query term i prefixes a term of the field.
+def _matches(sidx: DataFrame, qterms: DataFrame) -> DataFrame:
+    """(query, slug, field, i, best_pos) where query term i prefixes a term of a field it searches.
 
     The query-term table is tiny (a few terms per query), so it is broadcast
     and each index term is tested against every query term.
     """
-    idx = sidx.filter(field_filter)
-    return (idx.join(F.broadcast(qterms), F.col("term").startswith(F.col("qterm")))
+    searched = (F.col("field") == "tags") == F.col("in_tags")
+    return (sidx.join(F.broadcast(qterms), searched & F.col("term").startswith(F.col("qterm")))
             .groupBy("query", "slug", "field", "i").agg(F.min("first_pos").alias("best_pos")))
 
 
 def search_hits(sidx: DataFrame, queries: DataFrame, k: int = 8) -> DataFrame:
     """Up to ``k`` notes per query and field, by the first term's position, then slug."""
-    text_terms = queries.select("query", F.posexplode("terms").alias("i", "qterm"))
-    n_terms = queries.select("query", "is_tag", F.size("terms").alias("n_terms"))
-    m = _matches(sidx, text_terms, F.col("field").isin("title", "content", "tags"))
-    per_field = (m.groupBy("query", "slug", "field").agg(
+    found = _matches(sidx, queries.select("query", "in_tags", F.posexplode("terms").alias("i", "qterm")))
+    per_field = found.groupBy("query", "slug", "field").agg(
         F.count(F.lit(1)).alias("_hit"), F.min(F.when(F.col("i") == 0, F.col("best_pos"))).alias("_p"))
-        .join(n_terms, "query").filter(F.col("_hit") == F.col("n_terms")))
-    tag_terms = queries.filter("is_tag").select("query", F.lit(0).alias("i"), F.col("tag").alias("qterm"))
-    tag_m = _matches(sidx, tag_terms, F.col("field") == "tags").select(
-        "query", "slug", F.col("best_pos").alias("_tp"))
-    plain_hits = per_field.filter(~F.col("is_tag")).select("query", "field", "slug", "_p")
-    # Tag queries: the tag must prefix a note tag; other terms must match title or content.
-    tagged = tag_m.join(n_terms.filter("is_tag"), "query")
-    text_ok = per_field.filter(F.col("is_tag") & F.col("field").isin("title", "content"))
-    tag_field = (tagged.join(text_ok.select("query", "slug").distinct(), ["query", "slug"], "left_semi")
-                 .unionByName(tagged.filter(F.col("n_terms") == 0))
-                 .select("query", F.lit("tags").alias("field"), "slug", F.col("_tp").alias("_p")))
-    tag_text = (text_ok.join(tag_m.select("query", "slug"), ["query", "slug"], "left_semi")
-                .select("query", "field", "slug", "_p"))
-    hits = plain_hits.unionByName(tag_field).unionByName(tag_text)
+    complete = (per_field.join(F.broadcast(queries.select("query", "tag", F.size("terms").alias("_n"))), "query")
+                .filter(F.col("_hit") == F.col("_n")))
+    tagged = _matches(sidx, queries.filter(F.col("tag").isNotNull()).select(
+        "query", F.lit(True).alias("in_tags"), F.lit(0).alias("i"), F.col("tag").alias("qterm")))
+    columns = ["query", "field", "slug", "_p"]
+    hits = (complete.filter(F.col("tag").isNull()).select(*columns)
+            .unionByName(complete.filter(F.col("tag").isNotNull())
+                         .join(tagged.select("query", "slug"), ["query", "slug"], "left_semi").select(*columns)))
     w = Window.partitionBy("query", "field").orderBy("_p", "slug")
     return (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query", "field", F.col("rank").cast("int"), "slug"))

@@ -14,6 +14,7 @@ from cuadra.operators.corpus import documents as D
 from cuadra.operators.corpus import indexes as X
 from cuadra.operators.corpus import links as L
 from cuadra.operators.cleaning import latest_per_key
+from cuadra.session import scratch_dir
 from cuadra.sources.tables import read_table
 
 SEARCH_QUERIES = ["venta", "calidad datos", "#ventas", "#calidad cliente"]
@@ -81,6 +82,11 @@ def resolved_links(spark, data_dir):
     return resolved_from(docs(spark, data_dir))
 
 
+def links_by_strategy(spark, data_dir):
+    d = docs(spark, data_dir)
+    return L.links_by_strategy(L.document_links(d), d.select("slug"))
+
+
 def backlinks(spark, data_dir):
     return L.backlinks(resolved_links(spark, data_dir))
 
@@ -222,6 +228,42 @@ def corpus_change_apply(spark, data_dir):
     return apply_changes(notes(spark, data_dir), read_table(spark, data_dir, "nota_cambios"))
 
 
+def index_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Slugs whose index record is new, gone or different, with the names of the differing columns."""
+    values = [c for c in stored.columns if c != "slug"]
+    old = stored.select("slug", F.struct(*values).alias("old"))
+    new = current.select("slug", F.struct(*values).alias("new"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    kind = (F.when(F.col("old").isNull(), F.lit("nueva")).when(F.col("new").isNull(), F.lit("retirada"))
+            .when(F.size(differing) > 0, F.lit("cambiada")))
+    both = old.join(new, "slug", "full").select("slug", kind.alias("cambio"), differing.alias("campos"))
+    none = F.array().cast("array<string>")
+    return both.filter(F.col("cambio").isNotNull()).select(
+        "slug", "cambio", F.when(F.col("cambio") == "cambiada", F.col("campos")).otherwise(none).alias("campos"))
+
+
+def update_index(spark: SparkSession, corpus: DataFrame, path: str) -> DataFrame:
+    """Replace the content index stored at ``path`` by that of ``corpus``; return what changed.
+
+    The new index is complete in a scratch folder before the stored one is
+    replaced, so a run that stops can be repeated.
+    """
+    fresh, report = scratch_dir(spark, "new-index"), scratch_dir(spark, "index-changes")
+    content_index_from(docs_from(corpus)).write.parquet(fresh)
+    current = spark.read.parquet(fresh)
+    index_changes(spark.read.parquet(path), current).write.parquet(report)
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(report)
+
+
+def corpus_reindex_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index of the notes, apply the note changes, and report the records that differ."""
+    path = scratch_dir(spark, "content-index")
+    content_index(spark, data_dir).write.parquet(path)
+    return update_index(spark, corpus_change_apply(spark, data_dir), path)
+
+
 def corpus_index_job(spark: SparkSession, notes_root: str, out: str) -> DataFrame:
     """Publish a notes folder: content index (JSON by slug) plus its side tables.
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.parsing import money_value
 from cuadra.functions.text import standard_category, standard_code, standard_text
-from cuadra.operators import cleaning, metrics, quality
+from cuadra.operators import cleaning, metrics, quality, reviews
 from cuadra.operators.validation import validate, validate_first_failure, validate_mask
 from cuadra.sources.manifest import batch_fingerprint as _fingerprint
 from cuadra.sources.manifest import conform_report, drop_manifest as _manifest
+from cuadra.session import scratch_dir
 from cuadra.sources.tables import read_table
 
 MERGE_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
@@ -281,3 +282,28 @@ def daily_vs_expected(spark, data_dir):
 
 def batch_quality_summary(spark, data_dir):
     return quality.batch_quality_summary(validated(spark, data_dir))
+
+
+# ---- changes over time --------------------------------------------------------
+
+def weekly_product_movers(spark, data_dir):
+    return reviews.weekly_product_movers(silver(spark, data_dir))
+
+
+def quarantine_trend(spark, data_dir):
+    return reviews.quarantine_trend(validated(spark, data_dir))
+
+
+def redelivered_files(spark, data_dir):
+    return reviews.redelivered_files(lines(spark, data_dir), files(spark, data_dir))
+
+
+def month_close_changes(spark, data_dir):
+    return reviews.month_close_changes(cleaning.typed_sales(validated(spark, data_dir)))
+
+
+def sales_history_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the change history of every sale to ``out`` and return it as read back."""
+    out = out or scratch_dir(spark, "sales-history")
+    reviews.sale_versions(cleaning.typed_sales(validated(spark, data_dir))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

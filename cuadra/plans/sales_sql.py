@@ -279,3 +279,82 @@ FROM (SELECT fecha, importe_total, lag(importe_total) OVER (ORDER BY fecha) AS p
              lead(importe_total) OVER (ORDER BY fecha) AS n
       FROM (SELECT fecha, CAST(sum(unidades * precio_unitario) AS DECIMAL(38,5)) AS importe_total
             FROM silver GROUP BY fecha))""")
+
+WEEKLY_PRODUCT_MOVERS_SQL = _with("""
+, w AS (SELECT CAST(date_trunc('week', fecha) AS DATE) AS semana, id_producto, sum(importe) AS v
+        FROM silver GROUP BY ALL),
+weeks AS (SELECT CAST(unnest(generate_series(min(semana) + 7, max(semana), INTERVAL 7 DAY)) AS DATE) AS semana FROM w),
+m AS (SELECT s.semana, p.id_producto, coalesce(a.v, 0) AS importe, coalesce(b.v, 0) AS importe_previo
+      FROM weeks s CROSS JOIN (SELECT DISTINCT id_producto FROM w) p
+      LEFT JOIN w a ON a.semana = s.semana AND a.id_producto = p.id_producto
+      LEFT JOIN w b ON b.semana = s.semana - 7 AND b.id_producto = p.id_producto)
+SELECT semana, id_producto,
+       row_number() OVER (PARTITION BY semana ORDER BY abs(importe - importe_previo) DESC, id_producto) AS rank,
+       importe, importe_previo, importe - importe_previo AS cambio
+FROM m WHERE importe <> importe_previo""")
+
+QUARANTINE_TREND_SQL = _with("""
+, s AS (SELECT CAST(date_trunc('week', f.arrived) AS DATE) AS semana, f.emisor, r._reasons
+        FROM r JOIN drop_files f ON f.file_name = r._source_file),
+t AS (SELECT semana, emisor, count(*) AS total FROM s GROUP BY ALL),
+c AS (SELECT semana, emisor, reason, count(*) AS lines
+      FROM (SELECT semana, emisor, unnest(_reasons) AS reason FROM s) GROUP BY ALL)
+SELECT c.semana, c.emisor, c.reason, c.lines, t.total, 100.0 * c.lines / t.total AS pct,
+       c.lines - coalesce(b.lines, 0) AS cambio
+FROM c JOIN t USING (semana, emisor)
+LEFT JOIN c b ON b.semana = c.semana - 7 AND b.emisor = c.emisor AND b.reason = c.reason""")
+
+REDELIVERED_FILES_SQL = """
+WITH c AS (
+  SELECT _source_file AS file_name, count(*) AS lineas,
+    list({'l': _line, 'a': fecha, 'b': id_cliente, 'c': id_producto, 'd': nombre_producto, 'e': unidades,
+          'f': precio_unitario, 'g': canal, 'h': _corrupt_record} ORDER BY _line) AS content
+  FROM ventas_raw GROUP BY _source_file),
+o AS (SELECT file_name, lineas, first_value(file_name) OVER (PARTITION BY content ORDER BY arrived, file_name) AS first
+      FROM c JOIN drop_files USING (file_name))
+SELECT file_name, nullif(first, file_name) AS original, lineas FROM o"""
+
+MONTH_CLOSE_CHANGES_SQL = _with("""
+, closed AS (
+  SELECT * FROM typed WHERE _ingest_ts < date_trunc('month', fecha) + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY fecha, id_cliente, id_producto
+                             ORDER BY _ingest_ts DESC, _source_file DESC, _line DESC) = 1)
+SELECT CAST(date_trunc('month', s.fecha) AS DATE) AS mes,
+  coalesce(sum(c.unidades * c.precio_unitario), 0) AS importe_cierre, sum(s.importe) AS importe_actual,
+  sum(s.importe) - coalesce(sum(c.unidades * c.precio_unitario), 0) AS cambio,
+  count(*) FILTER (WHERE c.fecha IS NULL) AS nuevas,
+  count(*) FILTER (WHERE c.unidades <> s.unidades OR c.precio_unitario <> s.precio_unitario) AS corregidas
+FROM silver s LEFT JOIN closed c USING (fecha, id_cliente, id_producto) GROUP BY 1""")
+
+SALES_HISTORY_SQL = _with("""
+, a AS (SELECT * FROM typed
+        QUALIFY row_number() OVER (PARTITION BY fecha, id_cliente, id_producto, _ingest_ts
+                                   ORDER BY _source_file DESC, _line DESC) = 1),
+v AS (SELECT * FROM a
+      WINDOW k AS (PARTITION BY fecha, id_cliente, id_producto ORDER BY _ingest_ts)
+      QUALIFY lag(unidades) OVER k IS DISTINCT FROM unidades
+           OR lag(precio_unitario) OVER k IS DISTINCT FROM precio_unitario)
+SELECT fecha, id_cliente, id_producto, row_number() OVER k AS version, unidades, precio_unitario,
+       _ingest_ts AS desde, lead(_ingest_ts) OVER k AS hasta
+FROM v WINDOW k AS (PARTITION BY fecha, id_cliente, id_producto ORDER BY _ingest_ts)""")
+
+PRICE_VS_LIST_SQL = _with(f"""
+, cat AS (
+  SELECT {_trim('id')} AS id_producto, CAST(_ingest_ts AS DATE) AS dia, _ingest_ts, _source_file, _line,
+    CAST(round(try_cast({_num_text('precio_lista', True)} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS precio
+  FROM productos_raw
+  WHERE regexp_full_match({_trim('id')}, 'P[0-9]{{3}}') AND {_trim('nombre')} <> '' AND {_trim('categoria')} <> ''
+    AND regexp_full_match({_num_text('precio_lista', True)}, '{NUMBER}')
+    AND try_cast({_num_text('precio_lista', True)} AS DOUBLE) >= 0),
+s AS (
+  SELECT s.id_producto, s.importe, s.unidades,
+    (SELECT arg_max(c.precio, (c._ingest_ts, c._source_file, c._line)) FROM cat c
+     WHERE c.id_producto = s.id_producto AND c.dia <= s.fecha) AS precio
+  FROM silver s),
+t AS (
+  SELECT id_producto, count(precio) AS lineas, count(*) - count(precio) AS sin_lista,
+    coalesce(sum(importe) FILTER (WHERE precio IS NOT NULL), 0) AS importe,
+    coalesce(sum(unidades * precio), 0) AS importe_lista
+  FROM s GROUP BY id_producto)
+SELECT *, CASE WHEN importe_lista <> 0 THEN 100 * CAST(importe - importe_lista AS DOUBLE) / CAST(importe_lista AS DOUBLE)
+          END AS desvio_pct FROM t""")

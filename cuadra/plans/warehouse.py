@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators import catalog, merge
+from cuadra.operators import catalog, merge, reviews
 from cuadra.operators.cleaning import SALE_KEY
 from cuadra.plans import sales
 from cuadra.session import scratch_dir
@@ -117,3 +117,8 @@ def category_sales(spark, data_dir):
 
 def daily_category_sales(spark, data_dir):
     return catalog.daily_category_sales(fact(spark, data_dir))
+
+
+def price_vs_list(spark, data_dir):
+    return reviews.price_vs_list(sales.silver(spark, data_dir),
+                                 catalog.validate_catalog(read_table(spark, data_dir, "productos_raw")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cuadra.plans import sales
+from cuadra.plans import sales, warehouse
 from cuadra.plans import sales_sql as S
 from table_comparison import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
@@ -41,6 +41,12 @@ CASES = [
     (sales.top_product_shares_after_cleaning, S.SHARE_OF_TOP_SQL),
     (sales.share_of_total, S.SHARE_OF_TOTAL_SQL),
     (sales.daily_extremes, S.DAILY_EXTREMES_SQL),
+    (sales.weekly_product_movers, S.WEEKLY_PRODUCT_MOVERS_SQL),
+    (sales.quarantine_trend, S.QUARANTINE_TREND_SQL),
+    (sales.redelivered_files, S.REDELIVERED_FILES_SQL),
+    (sales.month_close_changes, S.MONTH_CLOSE_CHANGES_SQL),
+    (sales.sales_history_job, S.SALES_HISTORY_SQL),
+    (warehouse.price_vs_list, S.PRICE_VS_LIST_SQL),
 ]
 
 
