@@ -9,6 +9,7 @@ Layout under ``root``::
     clean_ventas/anio=/mes=/        merged clean table, strictly newer wins
     ledger_merged/, ledger_landed/  batch ids recorded after their writes finished
     report/                         KPI, layer-count and top-product tables
+    informe.md                      the sales report, replaced by each report run
 
 Every write either replaces whole partitions of the batches it carries or
 merges by key, so running a job again over the same drops leaves every table
@@ -30,7 +31,7 @@ from cuadra.plans import report as report_mod
 from cuadra.sources.drops import read_drops
 from cuadra.sources.manifest import batch_fingerprint, drop_manifest
 from cuadra.session import checkpoint
-from cuadra.sources.tables import path_exists
+from cuadra.sources.tables import path_exists, write_text_file
 
 RAW_FIELDS = ["fecha", "id_cliente", "id_producto", "nombre_producto", "unidades", "precio_unitario"]
 CLEAN_COLUMNS = ["fecha", "id_cliente", "id_producto", "nombre_producto", "unidades",
@@ -183,11 +184,12 @@ def sales_clean_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_report_job(spark: SparkSession, root: str, layout: str = "script") -> DataFrame:
-    """Stage three: the Markdown report over the clean dataset and the quarantine."""
+    """Stage three: the Markdown report over the clean dataset and the quarantine, saved as ``informe.md``."""
     silver = read_layer(spark, root, "clean_dataset").select(*CLEAN_COLUMNS)
     bronze = read_layer(spark, root, "bronze")
     validated = validate(bronze, "strict")
     text = report_mod.sales_report(silver, validated, layout)
+    write_text_file(spark, os.path.join(root, "informe.md"), text)
     return spark.createDataFrame([(text,)], "report string")
 
 

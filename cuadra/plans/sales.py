@@ -21,8 +21,9 @@ from cuadra.operators import cleaning, metrics, quality, reviews
 from cuadra.operators.validation import validate, validate_first_failure, validate_mask
 from cuadra.sources.manifest import batch_fingerprint as _fingerprint
 from cuadra.sources.manifest import conform_report, drop_manifest as _manifest
-from cuadra.session import scratch_dir
-from cuadra.sources.tables import read_table
+from cuadra.plans.report import report_figures, sales_report
+from cuadra.session import checkpoint, scratch_dir
+from cuadra.sources.tables import read_table, write_text_file
 
 MERGE_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -307,3 +308,12 @@ def sales_history_job(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or scratch_dir(spark, "sales-history")
     reviews.sale_versions(cleaning.typed_sales(validated(spark, data_dir))).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def saved_report_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the sales report as a Markdown file at ``path`` and return the figures read back from it."""
+    path = path or scratch_dir(spark, "informe") + ".md"
+    checked = validated(spark, data_dir)
+    clean = checkpoint(cleaning.dedupe_latest(cleaning.typed_sales(checked)))
+    write_text_file(spark, path, sales_report(clean, checked))
+    return report_figures(spark, path)

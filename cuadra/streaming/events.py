@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (StringType, StructField, StructType, TimestampType, LongType,
                                DateType)
 
@@ -110,3 +111,36 @@ def run_event_daily(spark: SparkSession, table: str, out: str, checkpoint_dir: s
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+def sender_hours(checked: DataFrame) -> DataFrame:
+    """Events, rejects and longest delay in seconds per sender and hour, over validated events."""
+    delay = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1e6)
+    return (checked.groupBy("emisor", F.date_trunc("hour", "event_ts").alias("hora"))
+            .agg(F.count(F.lit(1)).alias("eventos"), F.count_if(~F.col("_valid")).alias("rechazados"),
+                 F.max(delay).alias("retraso_max")))
+
+
+def start_event_monitor(spark: SparkSession, table: str, out: str, dead_letters: str, checkpoint_dir: str,
+                        interval: str = "30 seconds") -> list[StreamingQuery]:
+    """Watch the deduplicated event table: hourly figures to ``out``, rejects with reasons to ``dead_letters``.
+
+    Both queries look for new events every ``interval`` until they are
+    stopped, and resume from ``checkpoint_dir``. The state has one row per
+    sender and hour and no watermark, so an event updates its hour however
+    late it arrives.
+    """
+    stored = spark.readStream.schema(STORED_SCHEMA).parquet(table)
+    checked = validate(stored.select(*EVENT_COLUMNS), "strict")
+
+    def publish(batch: DataFrame, _: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    hours = (sender_hours(checked).writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", os.path.join(checkpoint_dir, "hours"))
+             .trigger(processingTime=interval).start())
+    rejects = (checked.filter(~F.col("_valid")).select(*EVENT_COLUMNS, "_reason").writeStream
+               .format("parquet").option("path", dead_letters)
+               .option("checkpointLocation", os.path.join(checkpoint_dir, "rejects"))
+               .trigger(processingTime=interval).start())
+    return [hours, rejects]
