@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm import (byte_pairs, decontamination, host_reputation, language_id, ngram_model, quality_rules, secrets,
-                        simhash)
+                        shared_text, simhash)
 from cuadra.llm import personal_data as pii
 from cuadra.llm import repeated_passages as repeats
 from cuadra.llm.host_reputation import UrlRule
@@ -125,3 +125,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the digest of what remains."""
     cut = repeats.cut_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of earlier ones, and the digest of the others."""
+    cut = shared_text.cut_shared_text(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
