@@ -29,7 +29,7 @@ PSEUDO_COUNT = 0.1
 CODES_PER_LOG10 = 2048
 CHUNK_TOKENS = 2_000_000
 CHUNK_DOCS = 1 << 13
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
 # A word with more than one in FREQUENT of all tokens is spread over all
 # shards by its contexts. There can be no more than FREQUENT such words.
 FREQUENT = 2000
@@ -46,30 +46,75 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def pack_rising(values: np.ndarray) -> tuple[int, int, bytes, bytes]:
-    """Elias-Fano code of a rising sequence: count, low bits, the low parts, the high parts in unary."""
-    low = max(0, int(values[-1] // max(1, len(values))).bit_length() - 1) // 8 * 8 if len(values) else 0
-    high = (values >> np.uint64(low)).astype(np.int64)
-    unary = np.zeros(len(values) + (int(high[-1]) if len(values) else 0) + 1, dtype=np.uint8)
-    unary[high + np.arange(len(values))] = 1
-    lows = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low // 8]
-    return len(values), low, lows.tobytes(), np.packbits(unary).tobytes()
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+# For each byte, its number of zeros and their places.
+_ZEROS = 8 - _BITS.sum(axis=1, dtype=np.int8)
+_ZERO_PLACES = np.argsort(_BITS, axis=1, kind="stable")
 
 
-def unpack_rising(n: int, low: int, lows: bytes, unary: bytes) -> np.ndarray:
-    """The sequence that ``pack_rising`` has coded."""
-    ones = np.flatnonzero(np.unpackbits(np.frombuffer(unary, np.uint8)))[:n]
-    values = np.zeros((n, 8), dtype=np.uint8)
-    values[:, :low // 8] = np.frombuffer(lows, np.uint8).reshape(n, low // 8)
-    return values.view("<u8").ravel() + ((ones - np.arange(n)).astype(np.uint64) << np.uint64(low))
+class Rising:
+    """An Elias-Fano coded rising sequence of 64-bit numbers, searched without decoding it.
+
+    Each number's upper bits are coded in unary, all in one bit string: a zero
+    for each step up, a one for each number. The lower ``low_bytes`` are kept
+    as they are. A count of zeros for every 64 bits leads to a number's place.
+    """
+
+    def __init__(self, values: np.ndarray, low_bytes: int, store=lambda array: array):
+        self.n, self.low = len(values), np.uint64(8 * low_bytes)
+        high = (values >> self.low).astype(np.int64)
+        self.top = int(high[-1]) if self.n else 0
+        bits = np.zeros(-(-(self.n + self.top + 2) // 64) * 64, dtype=np.uint8)
+        bits[high + np.arange(self.n)] = 1
+        self.zeros = np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))
+        self.unary = store(np.packbits(bits).reshape(-1, 8))
+        self.lows = store(np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - low_bytes:]))
+
+    def _below(self, high: np.ndarray) -> np.ndarray:
+        """How many numbers have smaller upper bits: the ones before the zero of that rank."""
+        rank = np.clip(high, 1, self.top + 1)
+        block = np.searchsorted(self.zeros, rank)
+        within = rank - np.where(block, self.zeros[block - 1], 0)
+        bytes_ = self.unary[block]
+        zeros = np.cumsum(_ZEROS[bytes_], axis=1, dtype=np.int64)
+        full = (zeros < within[:, None]).sum(axis=1)
+        row = np.arange(len(block))
+        within = within - np.where(full, zeros[row, full - 1], 0)
+        place = block * 64 + full * 8 + _ZERO_PLACES[bytes_[row, full], within - 1]
+        return np.where(high > 0, place + 1 - rank, 0)
+
+    def range_of(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place (exclusive) of the numbers with these upper bits."""
+        return self._below(high), self._below(high + 1)
+
+    def find(self, first: np.ndarray, last: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of the successor of some lower bits within each range, and whether it is equal."""
+        at, high = first.copy(), last.copy()
+        while (open_ := at < high).any():
+            middle = (at + high) // 2
+            below = open_ & (self._low(middle) < low)
+            at, high = np.where(below, middle + 1, at), np.where(open_ & ~below, middle, high)
+        return at, (at < last) & (self._low(at) == low)
+
+    def _low(self, places: np.ndarray) -> np.ndarray:
+        if not self.n:
+            return np.zeros(len(places), dtype=np.uint64)
+        width = self.lows.shape[1]
+        if width == 4:
+            return self.lows.view(">u4").ravel()[np.minimum(places, self.n - 1)]
+        padded = np.zeros((len(places), 8), dtype=np.uint8)
+        padded[:, 8 - width:] = self.lows[np.minimum(places, self.n - 1)]
+        return padded.view(">u8").ravel()
 
 
 class Trie:
-    """Two levels: words with their counts, and below each word the contexts it was seen after.
+    """Two levels: words, and below each word the contexts it was seen after.
 
-    Words and the rising pointers to their contexts are Elias-Fano coded;
-    contexts (32-bit fingerprints, sorted within their word) and quantised
-    log10(c(v, w) + STRENGTH * p(w)) are flat arrays in a memory-mapped file.
+    Both are Elias-Fano coded. A pair's upper bits are the place of its word,
+    so their unary code is the rising pointers from words to contexts, and a
+    context (a 32-bit fingerprint) is searched only among those of its word.
+    The levels and the quantised log10(c(v, w) + STRENGTH * p(w)) of each pair
+    lie in a memory-mapped file.
     """
 
     def __init__(self, words: np.ndarray, contexts: np.ndarray, times: np.ndarray, counts_of, p_word):
@@ -80,34 +125,30 @@ class Trie:
         place = (pairs >> np.uint64(32)).astype(np.int64)
         self.counts = counts_of(distinct, np.bincount(place, weights=seen, minlength=len(distinct)))
         codes = np.log10(seen + STRENGTH * p_word(self.counts)[place]) * CODES_PER_LOG10
-        self.words = pack_rising(distinct)
-        self.pointers = pack_rising(np.searchsorted(place, np.arange(len(distinct) + 1)).astype(np.uint64))
-        self.n = len(pairs)
         self.file = tempfile.TemporaryFile()
-        self.file.write(pairs.astype(np.uint32).tobytes())
-        self.file.write(np.round(codes).astype(np.int32).tobytes())
+        self.words = Rising(distinct, 6, self._stored)
+        self.pairs = Rising(pairs, 4, self._stored)
+        self.codes = self._stored(np.round(codes).astype(np.int32))
+
+    def _stored(self, array: np.ndarray) -> np.ndarray:
+        if not array.size:
+            return array
+        start = self.file.seek(0, 2)
+        self.file.write(array.tobytes())
         self.file.flush()
+        return np.memmap(self.file, array.dtype, "r", start, array.shape)
 
     def find(self, words: np.ndarray, runs: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of ``words``, and log10 numerators of their ``runs`` of contexts (NaN: never seen)."""
-        known = unpack_rising(*self.words)
-        if not self.n:
+        if not self.words.n:
             return np.zeros(len(words)), np.full(len(contexts), np.nan)
-        levels = np.memmap(self.file, dtype=np.uint32, mode="r", shape=(2, self.n))
-        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        same = known[at] == words
-        pointers = unpack_rising(*self.pointers).astype(np.int64)
-        low = np.repeat(np.where(same, pointers[at], 0), runs)
-        stop = np.repeat(np.where(same, pointers[at + 1], 0), runs)
-        high = stop.copy()
-        while (open_ := low < high).any():  # successor of each context among those of its word
-            middle = (low + high) // 2
-            below = open_ & (levels[0][np.minimum(middle, self.n - 1)] < contexts)
-            low, high = np.where(below, middle + 1, low), np.where(open_ & ~below, middle, high)
-        place = np.minimum(low, self.n - 1)
-        hit = (low < stop) & (levels[0][place] == contexts)
-        codes = levels[1].view(np.int32)[place] / CODES_PER_LOG10
-        return np.where(same, self.counts[at], 0), np.where(hit, codes, np.nan)
+        high, low = (words >> self.words.low).astype(np.int64), words & np.uint64((1 << 48) - 1)
+        at, known = self.words.find(*self.words.range_of(high), low)
+        at = np.minimum(at, self.words.n - 1)
+        first, last = self.pairs.range_of(at)
+        place, seen = self.pairs.find(np.repeat(first, runs), np.repeat(np.where(known, last, first), runs), contexts)
+        codes = self.codes[np.minimum(place, self.pairs.n - 1)] / CODES_PER_LOG10
+        return np.where(known, self.counts[at], 0), np.where(seen, codes, np.nan)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:

@@ -2,97 +2,63 @@
 
 Suffixes need no complete order for this: sorting them by their first 100
 bytes puts equal windows next to each other. The sort goes digit by digit,
-from coarse to fine, and drops what has become unique after each pass:
-
-1. Neighbouring windows share their least 32-byte string (by hash), so one
-   entry stands for up to 69 windows. Entries are sorted by that string.
-2. Entries with the same string are sorted by all bytes that their windows
-   cover. All but the first of equal entries are repeats as a whole.
-3. Only for what is left, where a string occurs in differing surroundings,
-   are single windows sorted.
+most significant first, and drops what has become unique after each pass:
+
+1. The first digit is the least 32-byte string (by hash) of a window.
+   Neighbouring windows share it, so one entry stands for up to 69 of them.
+   Entries with the same string and the same surroundings are repeats as a
+   whole, all but the first.
+2. Where a string occurs in differing surroundings, the suffixes that start
+   there are sorted by eight bytes at a time, up to 100. Groups that are still
+   together then are exactly the repeated windows.
 """
 
 from __future__ import annotations
 
-import functools
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.llm.hashes import BLOCK, Hashes, least_places, mixed
 from cuadra.session import checkpoint
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 32
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 CHUNK_ROWS = 1 << 19
-_BLOCK = 1 << 20
+# Parts of texts whose suffixes one task sorts, about; a string that is in more of them is split up.
+SHARD_PARTS = 30_000
 _NO_ID = -1 << 63
-_BASE = 0x9E3779B97F4A7C15
 _ENTRY = {"gram": np.uint64, "around": np.uint64, "doc": np.int64, "variant": np.int64, "first": np.int64,
           "n": np.uint8}
-_WINDOW = {"gram": np.uint64, "window": np.uint64, "doc": np.int64, "variant": np.int64, "first": np.int64}
+_PART = "gram bigint, doc bigint, variant bigint, first bigint, n int, part binary"
 _SPANS = "doc bigint, variant bigint, first bigint, n int, settled boolean, gram bigint"
-
-
-@functools.cache
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64, and a random number for each byte."""
-    ups = np.full(_BLOCK + 1, _BASE, dtype=np.uint64)
-    downs = np.full(_BLOCK + 1, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-    ups[0] = downs[0] = 1
-    return (np.multiply.accumulate(ups), np.multiply.accumulate(downs),
-            np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64))
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
-
-
-class Hashes:
-    """Hashes of any substrings of up to a megabyte of text, from one pass over it."""
-
-    def __init__(self, data: np.ndarray):
-        ups, self.downs, numbers = _powers()
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers[data] * ups[:len(data)])])
-
-    def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[stops] - self.sums[starts]) * self.downs[starts])
-
-    def all(self, length: int) -> np.ndarray:
-        n = len(self.sums) - length
-        return _mixed((self.sums[length:] - self.sums[:n]) * self.downs[:n])
+_BYTE_NUMBERS = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64)
 
 
 def _blocks(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
     """Parts of a text that together have each of its windows once, with their offsets."""
     data = np.frombuffer(text, np.uint8)
-    for start in range(0, max(0, len(data) - WINDOW_BYTES + 1), _BLOCK - WINDOW_BYTES):
-        yield start, data[start:start + _BLOCK - 1]
+    for start in range(0, max(0, len(data) - WINDOW_BYTES + 1), BLOCK - WINDOW_BYTES):
+        yield start, data[start:start + BLOCK - 1]
 
 
 def entries_of(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
     """(gram, around, first window, number of windows) of a text's entries."""
     for offset, data in _blocks(text):
-        hashes = Hashes(data)
+        hashes = Hashes(_BYTE_NUMBERS[data])
         grams = hashes.all(GRAM_BYTES)
-        low = np.uint64(_BLOCK - 1)
-        least, width = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1
-        span = WINDOW_BYTES - GRAM_BYTES + 1
-        while 2 * width <= span:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        n = len(data) - WINDOW_BYTES + 1
-        place = (np.minimum(least[:n], least[span - width:span - width + n]) & low).astype(np.int64)
+        place = least_places(grams, WINDOW_BYTES - GRAM_BYTES + 1)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        count = np.diff(first, append=n)
+        count = np.diff(first, append=len(place))
         around = hashes.of(first, first + count - 1 + WINDOW_BYTES)
         shape = (count * 128 + place[first] - first).astype(np.uint64)
-        yield grams[place[first]], _mixed(around ^ shape), first + offset, count
+        yield grams[place[first]], mixed(around ^ shape), first + offset, count
 
 
 def _send(rows: Iterator[dict[str, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
@@ -149,16 +115,32 @@ def _settle(messages: pa.Table) -> pa.Table:
     return _spans({name: values[kept] for name, values in e.items()}, ~new[kept])
 
 
-def _repeated_windows(messages: pa.Table) -> pa.Table:
-    """All but the first of equal windows."""
-    w = _received(messages, _WINDOW)
-    again = ~_starts(w["gram"], w["window"])
-    w = {name: values[again] for name, values in w.items()}
-    order = np.lexsort([w[k] for k in ("first", "variant", "doc")])
+def _repeated_windows(parts: pa.Table) -> pa.Table:
+    """All but the first of equal windows, by a radix sort of the suffixes that start in some parts of texts."""
+    gram, doc, variant, first, n = (parts[c].to_numpy() for c in ("gram", "doc", "variant", "first", "n"))
+    data = np.frombuffer(b"".join(parts["part"].to_pylist()), np.uint8)
+    part = np.repeat(np.arange(len(n)), n)
+    skip = np.arange(len(part)) - np.repeat(np.cumsum(n) - n, n)
+    at = part * (WINDOW_BYTES - 1) + np.arange(len(part))  # each part is that much longer than it has windows
+    group = np.unique(gram, return_inverse=True)[1][part]
+    for depth in range(0, WINDOW_BYTES, 8):
+        digit = np.zeros(len(at), dtype=np.uint64)
+        for byte in range(depth, min(depth + 8, WINDOW_BYTES)):
+            digit = digit << np.uint64(8) | data[at + byte]
+        order = np.lexsort((digit, group))
+        group = np.cumsum(_starts(group[order], digit[order])) - 1
+        again = np.bincount(group)[group] > 1
+        group, order = group[again], order[again]
+        at, part, skip = at[order], part[order], skip[order]
+    first = first[part] + skip
+    order = np.lexsort((first, variant[part], doc[part], group))
+    order = order[~_starts(group[order])]
+    w = {"doc": doc[part[order]], "variant": variant[part[order]], "first": first[order], "gram": gram[part[order]]}
+    order = np.lexsort((w["first"], w["variant"], w["doc"]))
     w = {name: values[order] for name, values in w.items()}
     run = np.flatnonzero(_starts(w["doc"], w["variant"], w["first"] - np.arange(len(order))))
-    spans = {name: values[run] for name, values in w.items()} | {"n": np.diff(run, append=len(order))}
-    return _spans(spans, np.ones(len(run), dtype=bool))
+    return _spans({name: values[run] for name, values in w.items()} | {"n": np.diff(run, append=len(order))},
+                  np.ones(len(run), dtype=bool))
 
 
 def _spans(rows: dict[str, np.ndarray], settled: np.ndarray) -> pa.Table:
@@ -166,7 +148,8 @@ def _spans(rows: dict[str, np.ndarray], settled: np.ndarray) -> pa.Table:
                      "n": rows["n"].astype(np.int32), "settled": settled, "gram": rows["gram"].view(np.int64)})
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                common_parts: int = SHARD_PARTS) -> DataFrame:
     """Cut out each byte that lies in a WINDOW_BYTES string which also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same
@@ -189,16 +172,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                           for batch in batches for doc, variant, text in zip(*batch.columns)
                           for gram, around, first, n in entries_of(text.as_py())), shards)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _send((row for batch in batches for doc, variant, text, asked in zip(*batch.columns)
-                          for row in _asked_windows(doc.as_py(), variant.as_py(), text.as_py(), asked.values)), shards)
-
     settled = checkpoint(texts.mapInArrow(entries, _message(_ENTRY))
                          .groupBy("shard").applyInArrow(_settle, _SPANS))
-    asked = settled.filter("NOT settled").groupBy("doc", "variant").agg(
-        F.collect_list(F.struct("first", "n", "gram")).alias("asked"))
-    single = (texts.join(asked, ["doc", "variant"])
-              .mapInArrow(windows, _message(_WINDOW)).groupBy("shard").applyInArrow(_repeated_windows, _SPANS))
+    unlike = settled.filter("NOT settled")
+    counts = checkpoint(unlike.groupBy("gram").agg(F.count("*").alias("times")))
+    asked = (unlike.join(counts, "gram").groupBy("doc", "variant")
+             .agg(F.collect_list(F.struct("first", "n", "gram", (F.col("times") > common_parts).alias("common"))).alias("asked")))
+    parts = 1 + (counts.agg(F.sum("times")).first()[0] or 0) // SHARD_PARTS
+    single = (texts.join(asked, ["doc", "variant"]).mapInArrow(_parts, _PART)
+              .groupBy(F.pmod("gram", F.lit(parts))).applyInArrow(_repeated_windows, _SPANS))
     repeats = settled.filter("settled").unionByName(single).groupBy("doc", "variant").agg(
         F.collect_list(F.struct("first", "n")).alias("repeats"))
     cut = F.arrow_udf(_cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
@@ -212,16 +194,26 @@ def _message(kinds: dict) -> str:
     return ", ".join(["shard int", *(f"{name} binary" for name in kinds)])
 
 
-def _asked_windows(doc: int, variant: int, text: bytes, asked: pa.StructArray) -> Iterator[dict[str, np.ndarray]]:
-    first, n, gram = (asked.field(i).to_numpy() for i in range(3))
-    for offset, data in _blocks(text):
-        here = (first >= offset) & (first < offset + _BLOCK - WINDOW_BYTES)
-        counts = n[here].astype(np.int64)
-        before = np.cumsum(counts) - counts
-        at = np.repeat(first[here] - offset - before, counts) + np.arange(counts.sum())
-        yield {"gram": np.repeat(gram[here].view(np.uint64), counts),
-               "window": Hashes(data).of(at, at + WINDOW_BYTES), "doc": np.full(len(at), doc),
-               "variant": np.full(len(at), variant), "first": at + offset}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the entries that are asked for; those with a common string are dealt out window by window."""
+    for batch in batches:
+        for doc, variant, text, asked in zip(*(batch[c] for c in ("doc", "variant", "body", "asked"))):
+            text, rows = text.as_py(), []
+            for first, n, gram, common in (r.values() for r in asked.as_py()):
+                if common:
+                    rows += [(_mark(gram, text[i:i + 8]), i, 1, text[i:i + WINDOW_BYTES]) for i in range(first, first + n)]
+                else:
+                    rows.append((gram, first, n, text[first:first + n - 1 + WINDOW_BYTES]))
+            gram, first, n, part = zip(*rows)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(gram, pa.int64()), pa.array([doc.as_py()] * len(rows), pa.int64()),
+                pa.array([variant.as_py()] * len(rows), pa.int64()), pa.array(first, pa.int64()),
+                pa.array(n, pa.int32()), pa.array(part, pa.binary())], ["gram", "doc", "variant", "first", "n", "part"])
+
+
+def _mark(gram: int, start: bytes) -> int:
+    """A number for windows that have a common string and begin alike."""
+    return xxhash.xxh64_intdigest(start, gram & (1 << 64) - 1) - (1 << 63)
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:

@@ -148,15 +148,16 @@ def cut_shared_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Both joins below use this frame as it is, so that the texts are shuffled once for the two.
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
                         F.xxhash64(body).alias("variant"), body.cast("binary").alias("body"))
+    # Sums per key are stored before they are joined: then Spark can split the rows of a frequent key.
     regions = checkpoint(texts.mapInArrow(_regions, _REGION))
-    shared = regions.groupBy("gram").agg(
+    shared = checkpoint(regions.groupBy("gram").agg(
         F.min("doc").alias("low"), F.max("doc").alias("high"),
-        (F.min("around") == F.max("around")).alias("alike")).filter("low < high").drop("high")
+        (F.min("around") == F.max("around")).alias("alike")).filter("low < high").drop("high"))
     regions = checkpoint(regions.join(shared, "gram"))
     unlike = regions.filter("NOT alike").drop("low", "alike")
     kinds = checkpoint(unlike.groupBy("gram", "around").agg(F.min(F.struct("doc", "variant", "first", "n")).alias("at"))
                        .select("gram", "around", "at.*"))
-    counts = kinds.groupBy("gram").agg((F.count("*") > shard_regions).alias("common"))
+    counts = checkpoint(kinds.groupBy("gram").agg((F.count("*") > shard_regions).alias("common")))
     asked = kinds.join(counts, "gram").groupBy("doc", "variant").agg(
         F.collect_list(F.struct("gram", "around", "first", "n", "common")).alias("asked"))
     parts = checkpoint(texts.join(asked, ["doc", "variant"]).mapInArrow(_parts, f"{_PART}, window bigint, skip int"))
@@ -164,7 +165,8 @@ def cut_shared_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared = (parts.filter("words IS NOT NULL").select("gram", "around", "doc", "words", F.pmod("gram", F.lit(shards)).alias("shard"))
                 .groupBy("shard").applyInArrow(_compare, _FOUND))
     windows = parts.filter("words IS NULL").drop("words")
-    single = (windows.join(windows.groupBy("window").agg(F.min("doc").alias("low")), "window").filter("doc > low")
+    lows = checkpoint(windows.groupBy("window").agg(F.min("doc").alias("low")))
+    single = (windows.join(lows, "window").filter("doc > low")
               .select("gram", "around", "skip", F.lit(1).alias("n")))
     firsts = kinds.select("gram", "around", F.col("doc").alias("low"))
     found = compared.unionByName(single).select("gram", "around", "skip", F.col("n").alias("n_found"))
