@@ -10,7 +10,6 @@ and answer with sums per document. No machine ever holds the whole model.
 from __future__ import annotations
 
 import tempfile
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +29,10 @@ CODES_PER_LOG10 = 2048
 CHUNK_TOKENS = 2_000_000
 CHUNK_DOCS = 1 << 13
 SHARD_TOKENS = 1_000_000
-# A word with more than one in FREQUENT of all tokens is spread over all
-# shards by its contexts. There can be no more than FREQUENT such words.
-FREQUENT = 2000
+# A word that would take up a tenth of a shard is spread over several by its
+# contexts, if it is more than one in FREQUENT tokens; there are no more than
+# FREQUENT such words.
+FREQUENT = 200_000
 
 _END = xxhash.xxh64_intdigest(b"\n")
 _START = xxhash.xxh64_intdigest(b" ")
@@ -41,9 +41,10 @@ _MESSAGE = ("shard int, chunk bigint, ids array<string>, lengths binary, learn b
 _ANSWER = "chunk bigint, ids array<string>, lengths binary, docs binary, base binary, score binary, known binary"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case."""
-    return (text or b"").lower().split()
+def words_of(text: bytes | None) -> np.ndarray:
+    """Hashes of the words between ASCII white space, with A-Z in lower case."""
+    words = (text or b"").lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -169,36 +170,34 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     """Counts of all training tokens by word hash; the null hash has the number of tokens in all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            words: Counter = Counter()
-            for _, text, learn in chunk:
-                words.update(text if learn else ())
-            hashes = [xxhash.xxh64_intdigest(w) for w in words]
-            hashed = np.array([*hashes, _END], dtype=np.uint64).view(np.int64)
-            n = [*words.values(), sum(learn for *_, learn in chunk)]
+            words, n = np.unique(np.concatenate([np.empty(0, np.uint64), *[np.append(text, np.uint64(_END))
+                                                                           for _, text, learn in chunk if learn]]),
+                                 return_counts=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array([*hashed.tolist(), None], pa.int64()),
-                pa.array([*n, sum(len(text) + 1 for _, text, _ in chunk)], pa.int64())], ["word", "n"])
+                pa.array([*words.view(np.int64).tolist(), None], pa.int64()),
+                pa.array([*n.tolist(), sum(len(text) + 1 for _, text, _ in chunk)], pa.int64())], ["word", "n"])
 
     return rows.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def _messages(chunk: list[tuple], number: int, frequent: np.ndarray, shards: int) -> Iterator[dict]:
+def _messages(chunk: list[tuple], number: int, frequent: np.ndarray, parts: np.ndarray, shards: int) -> Iterator[dict]:
     """What each shard needs to know of a chunk: its words, after which words and in which documents."""
-    place: dict[bytes, int] = {}
-    rows = [[place.setdefault(w, len(place)) for w in text] for _, text, _ in chunk]
-    hashes = np.array([*map(xxhash.xxh64_intdigest, place), _END, _START], dtype=np.uint64)
-    end, start, bits = len(place), len(place) + 1, (len(place) + 1).bit_length()
-    keys = []
-    for doc, text in enumerate(rows):
-        ids = np.array([start, *text, end], dtype=np.uint64)
-        keys.append(np.uint64(doc) << np.uint64(2 * bits) | ids[1:] << np.uint64(bits) | ids[:-1])
-    keys, times = np.unique(np.concatenate(keys), return_counts=True)
-    mask = np.uint64((1 << bits) - 1)
-    before = hashes[keys & mask]
-    word = (keys >> np.uint64(bits) & mask).astype(np.int64)
-    docs = (keys >> np.uint64(2 * bits)).astype(np.uint16)
-    spread = np.isin(hashes, frequent)[word]
-    shard = ((hashes[word] ^ np.where(spread, before, np.uint64(0))) % np.uint64(shards)).astype(np.int64)
+    lengths = np.array([len(text) + 1 for _, text, _ in chunk])
+    tokens = np.concatenate([*[np.append(text, np.uint64(_END)) for _, text, _ in chunk], np.array([_START], np.uint64)])
+    hashes, word = np.unique(tokens, return_inverse=True)
+    before = np.roll(word, 1)
+    before[np.cumsum(lengths) - lengths] = word[-1]
+    doc, bits = np.repeat(np.arange(len(chunk)), lengths), len(hashes).bit_length()
+    keys, times = np.unique(doc << 2 * bits | word[:-1] << bits | before[:-1], return_counts=True)
+    del tokens, doc
+    before = hashes[keys & (1 << bits) - 1]
+    word = keys >> bits & (1 << bits) - 1
+    docs = (keys >> 2 * bits).astype(np.uint16)
+    # A frequent word is spread by its contexts over as many shards as it needs.
+    at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
+    spread = np.where(frequent[at] == hashes, parts[at], 1).astype(np.uint64) if len(frequent) else np.ones(
+        len(hashes), np.uint64)
+    shard = ((hashes[word] % np.uint64(shards) + (before >> np.uint64(32)) % spread[word]) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard * len(hashes) + word, kind="stable")
     shard, word, before, docs, times = (a[order] for a in (shard, word, before, docs, times))
     learn = np.packbits([learn for *_, learn in chunk]).tobytes()
@@ -210,10 +209,11 @@ def _messages(chunk: list[tuple], number: int, frequent: np.ndarray, shards: int
                "contexts": (before[a:b] >> np.uint64(32)).astype(np.uint32).tobytes(), "docs": docs[a:b].tobytes(),
                "times": times[a:b].astype(np.uint32).tobytes()}
     yield {"shard": number % shards, "chunk": number, "ids": [key for key, *_ in chunk],
-           "lengths": np.array([len(text) + 1 for text in rows], dtype=np.int64).tobytes()}
+           "lengths": lengths.tobytes()}
 
 
-def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
+                shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Score every whole text by a model of the texts for which ``learn`` holds.
 
     A text's tokens are its words and one end. Returns one row per document:
@@ -229,11 +229,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         F.expr("coalesce(sum(n) FILTER (WHERE word IS NOT NULL), 0)"), F.count("word"),
         F.expr("coalesce(sum(n) FILTER (WHERE word IS NULL), 0)"),
         F.expr(f"coalesce(sum(n) FILTER (WHERE word = {_signed(_END)}), 0)")).first()
-    often = counts.filter(F.col("word").isNotNull() & (F.col("n") * FREQUENT > n_learned)).orderBy("word").collect()
-    frequent = np.array([r.word for r in often], dtype=np.int64).view(np.uint64)
-    frequent_counts = np.array([r.n for r in often], dtype=float)[np.argsort(frequent)]
-    frequent = np.sort(frequent)
-    shards = max(1, -(-n_all // SHARD_TOKENS))
+    often = counts.filter(F.col("word").isNotNull() & (F.col("n") * FREQUENT > n_learned)
+                          & (F.col("n") * 10 > shard_tokens)).collect()
+    often = sorted((r.word % (1 << 64), r.n) for r in often)
+    frequent = np.array([word for word, _ in often], dtype=np.uint64)
+    frequent_counts = np.array([n for _, n in often], dtype=float)
+    shards = max(1, -(-n_all // shard_tokens))
+    parts = np.minimum(np.ceil(frequent_counts * 10 / shard_tokens), shards)
 
     def p_word(count: np.ndarray) -> np.ndarray:
         return (count + PSEUDO_COUNT) / (n_learned + PSEUDO_COUNT * (n_words + 1))
@@ -247,7 +249,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for chunk in _chunks(batches):
-            yield pa.RecordBatch.from_pylist(list(_messages(chunk, number, frequent, shards)), _arrow(_MESSAGE))
+            yield pa.RecordBatch.from_pylist(list(_messages(chunk, number, frequent, parts, shards)), _arrow(_MESSAGE))
             number += 1
 
     def answer(messages: pa.Table) -> pa.Table:
