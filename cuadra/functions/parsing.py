@@ -45,7 +45,8 @@ class ParsedNumber:
     """A number parsed from text, compared exactly where the value fits.
 
     ``wide`` is the value as DECIMAL(38,18) (null when it does not fit), and
-    ``approx`` the double value used only for comparisons beyond that range.
+    ``approx`` the double value, only where comparisons need it: for numbers
+    beyond that range, and for those so small that they round to zero there.
     """
 
     def __init__(self, text: Column, ok: Column | None = None, wide: Column | None = None,
@@ -53,8 +54,8 @@ class ParsedNumber:
         self.text = text
         self.ok = is_number(text) if ok is None else ok
         self.wide = F.when(self.ok, text.try_cast(WIDE_DECIMAL)) if wide is None else wide
-        # The double value is only needed when the decimal overflows.
-        self.approx = (F.when(self.ok & self.wide.isNull(), text.try_cast("double"))
+        tiny = (self.wide == 0) & text.rlike("^[^eE]*[1-9]")
+        self.approx = (F.when(self.ok & (self.wide.isNull() | tiny), text.try_cast("double"))
                        if approx is None else approx)
 
     def columns(self, prefix: str) -> dict[str, Column]:
@@ -73,7 +74,7 @@ class ParsedNumber:
         lit = F.lit(int(bound) if float(bound).is_integer() else Decimal(str(bound)))
         exact = {"<": self.wide < lit, "=": self.wide == lit, ">": self.wide > lit}[op]
         rough = {"<": self.approx < lit, "=": self.approx == lit, ">": self.approx > lit}[op]
-        return F.when(self.wide.isNotNull(), exact).otherwise(rough)
+        return F.when(self.approx.isNull(), exact).otherwise(rough)
 
     def lt(self, bound: float) -> Column:
         return self._cmp("<", bound)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,25 @@ def search_index(index: DataFrame) -> DataFrame:
         F.min("pos").cast("int").alias("first_pos"), F.count(F.lit(1)).alias("count"))
 
 
+def store_search_index(terms: DataFrame, path: str) -> None:
+    """Write the rows of ``search_index`` in the order of their terms, so that a prefix is one range of the files."""
+    terms.repartitionByRange("term").sortWithinPartitions("term", "field", "slug").write.mode("overwrite").parquet(path)
+
+
+def stored_terms(spark, path: str, queries: DataFrame) -> DataFrame:
+    """The rows of a stored search index whose term begins with a word of the queries.
+
+    The few prefixes become filters of the scan, which skips all files and row
+    groups whose range of terms has none of them.
+    """
+    asked = queries.select(F.explode(F.concat("terms", F.array_compact(F.array("tag")))).alias("prefix")).distinct()
+    prefixes = sorted(row.prefix for row in asked.collect())
+    # A prefix that continues a shorter one adds nothing.
+    needed = [p for i, p in enumerate(prefixes) if not any(p.startswith(q) for q in prefixes[:i])]
+    starts = reduce(lambda a, b: a | b, (F.col("term").startswith(p) for p in needed), F.lit(False))
+    return spark.read.parquet(path).filter(starts)
+
+
 def parse_queries(spark, queries: list[str]) -> DataFrame:
     """Query texts to (query, terms, in_tags, tag).
 

@@ -7,16 +7,22 @@ files (see ``cuadra.sources.notes``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.corpus import documents as D
 from cuadra.operators.corpus import indexes as X
 from cuadra.operators.corpus import links as L
 from cuadra.operators.cleaning import latest_per_key
-from cuadra.session import scratch_dir
+from cuadra.operators.corpus.embeds import embeds_resolved
+from cuadra.session import checkpoint, scratch_dir
 from cuadra.sources.tables import read_table
 
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+INDEX_SCHEMA = ("slug string, file_path string, title string, links array<string>, tags array<string>, "
+                "content string, date timestamp, description string")
 SEARCH_QUERIES = ["venta", "calidad datos", "#ventas", "#calidad cliente"]
 
 
@@ -123,91 +129,74 @@ def content_index_from(docs_df: DataFrame) -> DataFrame:
     return X.content_index(published_rows(m), resolved_from(docs_df))
 
 
-def content_index(spark, data_dir):
+def write_content_index(index: DataFrame, out: str) -> None:
+    """Write the index as JSON, one record per slug, and the list of addresses with their last change."""
+    index.orderBy("slug").write.mode("overwrite").options(**EXACT_TIMES).json(os.path.join(out, "content_index"))
+    (index.select("slug", F.concat(F.lit("/"), F.col("slug")).alias("url"), F.col("date").alias("lastmod"))
+     .orderBy("slug").write.mode("overwrite").parquet(os.path.join(out, "sitemap")))
+
+
+def read_content_index(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(INDEX_SCHEMA).options(**EXACT_TIMES).json(os.path.join(out, "content_index"))
+
+
+def current_index(spark, data_dir):
     return content_index_from(docs(spark, data_dir))
 
 
+def content_index(spark, data_dir):
+    """The content index of the notes, after writing it and its list of addresses to a new folder."""
+    out = scratch_dir(spark, "content-index")
+    write_content_index(checkpoint(current_index(spark, data_dir)), out)
+    return read_content_index(spark, out)
+
+
 def alias_map(spark, data_dir):
     return X.alias_map(meta(spark, data_dir))
 
 
 def search_index(spark, data_dir):
-    return X.search_index(content_index(spark, data_dir))
+    return X.search_index(current_index(spark, data_dir))
+
+
+def store_search(index: DataFrame, out: str) -> None:
+    """Store what searches need: the terms in their order, and the text of each note for previews."""
+    index = checkpoint(index.select("slug", "title", "tags", "content"))
+    X.store_search_index(X.search_index(index), os.path.join(out, "search_index"))
+    index.select("slug", "content").write.mode("overwrite").parquet(os.path.join(out, "search_texts"))
+
+
+def search(spark: SparkSession, out: str, queries: list[str]) -> DataFrame:
+    """Hits of some queries in a stored search index, reading only the ranges of terms that they ask for."""
+    parsed = X.parse_queries(spark, queries)
+    return X.search_hits(X.stored_terms(spark, os.path.join(out, "search_index"), parsed), parsed)
+
+
+def search_previews(spark: SparkSession, out: str, queries: list[str]) -> DataFrame:
+    """The best passage of each hit in the text of a note."""
+    texts = spark.read.parquet(os.path.join(out, "search_texts"))
+    return X.search_snippets(search(spark, out, queries), texts, X.parse_queries(spark, queries))
+
+
+def _searchable(spark: SparkSession, data_dir: str) -> str:
+    out = scratch_dir(spark, "search")
+    store_search(current_index(spark, data_dir), out)
+    return out
 
 
 def search_hits(spark, data_dir, queries: list[str] = SEARCH_QUERIES):
-    idx = X.search_index(content_index(spark, data_dir))
-    return X.search_hits(idx, X.parse_queries(spark, queries))
+    return search(spark, _searchable(spark, data_dir), queries)
 
 
 def search_snippets(spark, data_dir, queries: list[str] = SEARCH_QUERIES):
-    ci = content_index(spark, data_dir)
-    q = X.parse_queries(spark, queries)
-    hits = X.search_hits(X.search_index(ci), q)
-    return X.search_snippets(hits, ci, q)
+    return search_previews(spark, _searchable(spark, data_dir), queries)
 
 
 def resolve_embeds(spark, data_dir):
-    """Transclusions resolved to text: whole note, a ^block, or a heading section.
-
-    A section runs from its heading to the next heading of equal or higher
-    level. Lookups are joins on (note, anchor), computed only for embedded
-    notes' lines.
-    """
+    """Every embed of the notes with the text it shows, embeds inside that text included."""
     return embeds_resolved(docs(spark, data_dir))
 
 
-def embeds_resolved(d: DataFrame) -> DataFrame:
-    """Every embed of the notes ``d`` (slugged) with the text it resolves to."""
-    e = L.resolve_each(L.embeds(d), d.select("slug", "base"))
-    kind = (F.when(F.col("anchor").isNull(), F.lit("note"))
-            .when(F.col("anchor").startswith("^"), F.lit("block")).otherwise(F.lit("section")))
-    e = e.withColumn("kind", kind)
-    embedded = e.filter(F.col("exists")).select(F.col("resolved").alias("slug")).distinct()
-    body = d.join(embedded, "slug", "left_semi").select(
-        "slug", F.posexplode(F.split(D.body_of(F.col("text")), "\n")).alias("ln", "line"))
-    head = body.select("slug", "ln", "line",
-                       F.length(F.regexp_extract("line", r"^(#{1,6}) ", 1)).alias("lvl"))
-    heads = head.filter(F.col("lvl") > 0).withColumn(
-        "anchor", D.anchor_of(F.trim(F.regexp_replace("line", r"^#{1,6} ", ""))))
-    blocks = (head.select("slug", "ln", "line",
-                          F.regexp_extract("line", r"\s\^([A-Za-z0-9-]+)\s*$", 1).alias("bid"))
-              .filter(F.col("bid") != "")
-              .groupBy("slug", "bid").agg(F.min(F.struct("ln", "line")).alias("_b"))
-              .select("slug", F.concat(F.lit("^"), F.col("bid")).alias("anchor"),
-                      F.regexp_replace("_b.line", r"\s\^[A-Za-z0-9-]+\s*$", "").alias("content")))
-    # Each line lies in the section of the latest heading of level <= L before
-    # it, when that heading has level exactly L. Windows run per note, in line
-    # order, so a line is tagged with at most six enclosing sections.
-    upto = Window.partitionBy("slug").orderBy("ln").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = head.select("slug", "ln", "line", *[
-        F.last(F.when((F.col("lvl") > 0) & (F.col("lvl") <= lv), F.struct("ln", "lvl")), True)
-        .over(upto).alias(f"_h{lv}") for lv in range(1, 7)])
-    member = tagged.select("slug", "ln", "line", F.explode(F.array(*[
-        F.when(F.col(f"_h{lv}.lvl") == lv, F.col(f"_h{lv}.ln")) for lv in range(1, 7)])).alias("start")) \
-        .filter(F.col("start").isNotNull())
-    first_head = heads.groupBy("slug", "anchor").agg(F.min("ln").alias("start"))
-    sections = (member.join(first_head, ["slug", "start"])
-                .groupBy("slug", "anchor").agg(F.array_join(F.transform(
-                    F.array_sort(F.collect_list(F.struct("ln", "line"))), lambda x: x["line"]), "\n")
-                    .alias("content")))
-    whole = d.join(embedded, "slug", "left_semi").select("slug", D.body_of(F.col("text")).alias("content"))
-    looked_up = e.withColumn("_a", F.when(F.col("kind") == "section", D.anchor_of(F.col("anchor")))
-                             .otherwise(F.col("anchor")))
-    out = (looked_up
-           .join(whole.select(F.col("slug").alias("resolved"), F.col("content").alias("_whole")),
-                 "resolved", "left")
-           .join(blocks.select(F.col("slug").alias("resolved"), F.col("anchor").alias("_a"),
-                               F.col("content").alias("_block")), ["resolved", "_a"], "left")
-           .join(sections.select(F.col("slug").alias("resolved"), F.col("anchor").alias("_a"),
-                                 F.col("content").alias("_section")), ["resolved", "_a"], "left"))
-    content = (F.when(F.col("kind") == "note", F.col("_whole"))
-               .when(F.col("kind") == "block", F.col("_block")).otherwise(F.col("_section")))
-    return out.select("slug", "pos", "target", "anchor", "kind",
-                      F.when(F.col("exists"), F.col("resolved")).alias("resolved"),
-                      content.alias("content"))
-
-
 def apply_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply add/change/delete events: the greatest (ts, event_id) per path decides.
 
@@ -225,7 +214,10 @@ def apply_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def corpus_change_apply(spark, data_dir):
-    return apply_changes(notes(spark, data_dir), read_table(spark, data_dir, "nota_cambios"))
+    """The notes after their changes, as written to a new folder."""
+    out = scratch_dir(spark, "updated-notes")
+    apply_changes(notes(spark, data_dir), read_table(spark, data_dir, "nota_cambios")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def index_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -243,25 +235,68 @@ def index_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
         "slug", "cambio", F.when(F.col("cambio") == "cambiada", F.col("campos")).otherwise(none).alias("campos"))
 
 
-def update_index(spark: SparkSession, corpus: DataFrame, path: str) -> DataFrame:
-    """Replace the content index stored at ``path`` by that of ``corpus``; return what changed.
+def store_index(corpus: DataFrame, root: str) -> None:
+    """Store the content index of ``corpus``, and which notes link by which bare name."""
+    docs_df = checkpoint(docs_from(corpus))
+    content_index_from(docs_df).write.mode("overwrite").parquet(os.path.join(root, "index"))
+    bare_names(docs_df).write.mode("overwrite").parquet(os.path.join(root, "names"))
+
+
+def bare_names(docs_df: DataFrame) -> DataFrame:
+    """(slug, name) of internal links without a folder; where these lead depends on other notes."""
+    links = L.document_links(docs_df).filter("kind = 'internal'")
+    return links.select("slug", L.named_path(F.col("target")).alias("name")).filter(
+        (F.col("name") != "") & ~F.col("name").contains("/")).distinct()
+
+
+def affected_notes(before: DataFrame, after: DataFrame, touched: DataFrame, names: DataFrame) -> DataFrame:
+    """Slugs whose index record may change when the notes at the ``touched`` paths do.
 
-    The new index is complete in a scratch folder before the stored one is
-    replaced, so a run that stops can be repeated.
+    Besides these notes, that is every note with a link by a bare name that
+    now means another note, because the name became unique or stopped being so.
     """
-    fresh, report = scratch_dir(spark, "new-index"), scratch_dir(spark, "index-changes")
-    content_index_from(docs_from(corpus)).write.parquet(fresh)
-    current = spark.read.parquet(fresh)
-    index_changes(spark.read.parquet(path), current).write.parquet(report)
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(report)
+    moved = D.document_slugs(touched).select("slug", "base").distinct()
+
+    def meaning(corpus: DataFrame, name: str) -> DataFrame:
+        same_base = D.document_slugs(corpus.select("path")).join(moved.select("base").distinct(), "base", "left_semi")
+        return L.unique_bases(same_base).withColumnRenamed("_by_base", name)
+
+    changed = (meaning(before, "old").join(meaning(after, "new"), "t", "full")
+               .filter(~F.col("old").eqNullSafe(F.col("new"))).select(F.col("t").alias("name")))
+    return moved.select("slug").unionByName(names.join(changed, "name", "left_semi").select("slug")).distinct()
+
+
+def update_index(spark: SparkSession, corpus: DataFrame, events: DataFrame, root: str) -> DataFrame:
+    """Bring the index that ``store_index`` has stored for ``corpus`` up to date with note events; return what changed.
+
+    Only notes that the events affect are derived again. Everything is
+    complete in a scratch folder before the stored tables are replaced, so a
+    run that stops can be repeated.
+    """
+    paths = {name: os.path.join(root, name) for name in ("index", "names")}
+    stored, names = (spark.read.parquet(path) for path in paths.values())
+    after = apply_changes(corpus, events)
+    affected = checkpoint(affected_notes(corpus, after, events.select("path").distinct(), names))
+    all_docs = docs_from(after)
+    docs_df = checkpoint(all_docs.join(affected, "slug", "left_semi"))
+    resolved = L.resolve_links(L.document_links(docs_df), all_docs.select("slug", "base"))
+    fresh = checkpoint(X.content_index(published_rows(D.document_metadata(docs_df)), resolved))
+    report = checkpoint(index_changes(stored.join(affected, "slug", "left_semi"), fresh))
+    new = {"index": stored.join(affected, "slug", "left_anti").unionByName(fresh),
+           "names": names.join(affected, "slug", "left_anti").unionByName(bare_names(docs_df))}
+    for name, rows in new.items():
+        rows.write.parquet(staged := scratch_dir(spark, f"new-{name}"))
+        new[name] = spark.read.parquet(staged)
+    for name, rows in new.items():
+        rows.write.mode("overwrite").parquet(paths[name])
+    return report
 
 
 def corpus_reindex_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index of the notes, apply the note changes, and report the records that differ."""
-    path = scratch_dir(spark, "content-index")
-    content_index(spark, data_dir).write.parquet(path)
-    return update_index(spark, corpus_change_apply(spark, data_dir), path)
+    root = scratch_dir(spark, "content-index")
+    store_index(notes(spark, data_dir), root)
+    return update_index(spark, notes(spark, data_dir), read_table(spark, data_dir, "nota_cambios"), root)
 
 
 def corpus_index_job(spark: SparkSession, notes_root: str, out: str) -> DataFrame:
@@ -272,20 +307,15 @@ def corpus_index_job(spark: SparkSession, notes_root: str, out: str) -> DataFram
     folders, the link graph and the search index under ``out``. Every write
     replaces its folder, so running it again gives the same files.
     """
-    import os
     from cuadra.sources.notes import scan_notes
-    from cuadra.session import checkpoint
     d = checkpoint(docs_from(scan_notes(spark, notes_root)))
     m = checkpoint(D.document_metadata(d))
     resolved = checkpoint(resolved_from(d))
     index = checkpoint(X.content_index(published_rows(m), resolved))
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    index.orderBy("slug").write.mode("overwrite").options(**exact_times).json(os.path.join(out, "content_index"))
-    (index.select("slug", F.concat(F.lit("/"), F.col("slug")).alias("url"), F.col("date").alias("lastmod"))
-     .orderBy("slug").write.mode("overwrite").parquet(os.path.join(out, "sitemap")))
+    write_content_index(index, out)
     X.alias_map(m).write.mode("overwrite").parquet(os.path.join(out, "aliases"))
     X.tag_index(D.with_dates(m)).write.mode("overwrite").parquet(os.path.join(out, "tags"))
     X.folder_index(D.document_dates(m)).write.mode("overwrite").parquet(os.path.join(out, "folders"))
     L.link_graph(resolved).write.mode("overwrite").parquet(os.path.join(out, "link_graph"))
-    X.search_index(index).write.mode("overwrite").parquet(os.path.join(out, "search_index"))
-    return spark.read.schema(index.schema).options(**exact_times).json(os.path.join(out, "content_index"))
+    store_search(index, out)
+    return read_content_index(spark, out)

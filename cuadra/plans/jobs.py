@@ -77,15 +77,22 @@ def land_bronze(bronze: DataFrame, root: str) -> None:
     _overwrite_partitions(bronze, os.path.join(root, "bronze"), ["_batch_id", "_source_file"])
 
 
-def write_quarantine(validated: DataFrame, root: str) -> None:
-    """Rejects as one CSV folder per batch (header always written) and as a table."""
-    rejects = cleaning.quarantine_rows(validated)
-    csv_cols = ["fecha", "id_cliente", "id_producto", "unidades", "precio_unitario",
-                "_source_file", "_ingest_ts", "_reason", "_batch_id"]
-    _overwrite_partitions(rejects.select(*csv_cols, F.col("_source_file").alias("_file")),
-                          os.path.join(root, "quarantine_csv"), ["_batch_id", "_file"], "csv", header=True)
+def write_quarantine(validated: DataFrame, root: str) -> DataFrame:
+    """Rejects as one CSV folder per batch and as a table; returns them.
+
+    A run that rejects nothing leaves a CSV file with only the header.
+    """
+    rejects = checkpoint(cleaning.quarantine_rows(validated))
+    fields = ["fecha", "id_cliente", "id_producto", "unidades", "precio_unitario", "_source_file", "_ingest_ts", "_reason"]
+    folder = os.path.join(root, "quarantine_csv")
+    if rejects.isEmpty():
+        write_text_file(validated.sparkSession, os.path.join(folder, "_batch_id=ninguno", "_file=ninguno", "rechazos.csv"),
+                        ",".join(fields) + "\n")
+    _overwrite_partitions(rejects.select(*fields, "_batch_id", F.col("_source_file").alias("_file")),
+                          folder, ["_batch_id", "_file"], "csv", header=True)
     table = rejects.select("_reason", "_row", "_ingest_ts", "_source_file", "_line", "_batch_id")
     _overwrite_partitions(table, os.path.join(root, "quarantine"), ["_batch_id", "_source_file"])
+    return rejects
 
 
 def write_silver_snapshot(spark: SparkSession, silver: DataFrame, root: str) -> None:

@@ -21,6 +21,7 @@ from cuadra.operators import cleaning, metrics, quality, reviews
 from cuadra.operators.validation import validate, validate_first_failure, validate_mask
 from cuadra.sources.manifest import batch_fingerprint as _fingerprint
 from cuadra.sources.manifest import conform_report, drop_manifest as _manifest
+from cuadra.plans import jobs
 from cuadra.plans.report import report_figures, sales_report
 from cuadra.session import checkpoint, scratch_dir
 from cuadra.sources.tables import read_table, write_text_file
@@ -149,7 +150,8 @@ def sales_amounts(spark, data_dir):
 
 
 def quarantine_rows(spark, data_dir):
-    return cleaning.quarantine_rows(validated(spark, data_dir))
+    """The rejected lines, after writing them to a new quarantine folder as CSV files and as a table."""
+    return jobs.write_quarantine(validated(spark, data_dir), scratch_dir(spark, "quarantine"))
 
 
 # ---- gold metrics -----------------------------------------------------------

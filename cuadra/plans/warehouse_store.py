@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators import cleaning
 from cuadra.operators.cleaning import SALE_KEY, VERSION_ORDER
 from cuadra.operators.merge import merge_into_partitioned
 from cuadra.plans import sales, warehouse
@@ -62,7 +63,7 @@ def fill_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
     """
     silver = checkpoint(sales.silver(spark, data_dir))
     dimension = warehouse.dimension(spark, data_dir)
-    tables = {"raw_ventas": sales.lineage_rows(spark, data_dir), "quarantine_ventas": sales.quarantine_rows(spark, data_dir),
+    tables = {"raw_ventas": sales.lineage_rows(spark, data_dir), "quarantine_ventas": cleaning.quarantine_rows(sales.validated(spark, data_dir)),
               "dim_producto": dimension, "clean_ventas": _by_month(silver),
               "fact_ventas": _by_month(warehouse.fact_from(silver, dimension))}
     for name in ["raw_ventas", "quarantine_ventas"]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cuadra.operators.corpus import documents as D
 from cuadra.operators.corpus import indexes as X
 from cuadra.operators.corpus import links as L
+from cuadra.operators.corpus.embeds import embeds_resolved
 from cuadra.plans.corpus import apply_changes
 
 T = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -111,7 +112,6 @@ def test_changes_last_event_wins(spark):
 
 
 def test_embeds_resolve_note_block_and_section(spark):
-    from cuadra.plans.corpus import embeds_resolved
     target = "intro\n# A\nuno ^blk1\n## A1\ndentro\n# B\nfuera\n"
     src = "![[t]] ![[t#^blk1]] ![[t#A]] ![[t#A1]] ![[t#B]] ![[falta#x]] ![[n/t#^blk1]] ![[../n/t#A1]]"
     d = D.document_slugs(notes(spark, [("n/t.md", target), ("n/s.md", src)]))
@@ -126,6 +126,18 @@ def test_embeds_resolve_note_block_and_section(spark):
     assert got[7] == got[2] and got[8] == got[4]
 
 
+def test_embeds_inside_embedded_notes(spark):
+    texts = {"a": "![[b]]", "b": "B ![[c#X]] y ![[falta]] ```![[c]]```", "c": "no\n# X\nfin ![[d]]![[d]]", "d": "D",
+             "e": "E ![[f|alias]]", "f": "F ![[e]]", "g": "![[g]] ![[h#Uno]]", "h": "# Uno\n1 ![[h#Dos]]\n# Dos\n2 ![[h#Uno]]"}
+    d = D.document_slugs(notes(spark, [(f"{n}.md", t) for n, t in texts.items()]))
+    got = {(r["slug"], r["pos"]): r["content"] for r in embeds_resolved(d).collect()}
+    assert got["a", 1] == "B # X\nfin DD y ![[falta]] ```![[c]]```"
+    assert got["b", 1] == "# X\nfin DD" and got["b", 2] is None and got["c", 1] == got["c", 2] == "D"
+    # Notes that embed each other, or themselves, end in a link.
+    assert got["e", 1] == "F [[e]]" and got["f", 1] == "E [[f|alias]]"
+    assert got["g", 1] == "[[g]] # Uno\n1 # Dos\n2 [[h#Uno]]" and got["g", 2] == "# Uno\n1 # Dos\n2 [[h#Uno]]"
+
+
 def test_numbers_of_any_length_sort_by_value(spark):
     names = ["n2", "n10", "n" + "9" * 45, "n1" + "0" * 45, "n007x"]
     rows = spark.createDataFrame([(n,) for n in reversed(names)], "name string")

@@ -55,14 +55,36 @@ def test_links_by_strategy(spark):
         ("absolute", "raiz", "luz", True), ("relative", "raiz", "luz", True)}
 
 
-def test_update_index_reports_and_stores_the_changes(spark, tmp_path):
-    before = notes(spark, [("a.md", "uno [[plan]]"), ("b.md", "dos"), ("x/plan.md", "tres"), ("c.md", "igual")])
-    after = notes(spark, [("a.md", "uno [[plan]]"), ("b.md", "---\ndraft: true\n---\ndos"), ("x/plan.md", "tres"),
-                          ("y/plan.md", "nuevo"), ("c.md", "igual")])
-    path = str(tmp_path / "index")
-    corpus.content_index_from(corpus.docs_from(before)).write.parquet(path)
-    changes = {r["slug"]: (r["cambio"], r["campos"]) for r in corpus.update_index(spark, after, path).collect()}
-    # The link of "a" leads elsewhere once two notes share the name "plan".
-    assert changes == {"a": ("cambiada", ["links"]), "b": ("retirada", []), "y/plan": ("nueva", [])}
-    assert corpus.update_index(spark, after, path).count() == 0
-    assert {r["slug"] for r in spark.read.parquet(path).collect()} == {"a", "c", "x/plan", "y/plan"}
+def test_updates_derive_the_affected_notes_again(spark, tmp_path):
+    before = notes(spark, [("a.md", "uno [[plan]]"), ("b.md", "dos"), ("x/plan.md", "tres"), ("c.md", "igual [[b]]"),
+                           ("d.md", "[[lista]] [[x/plan]]"), ("y/lista.md", ""), ("z/lista.md", "")])
+    events = spark.createDataFrame([
+        (1, "b.md", "change", T, "---\ndraft: true\n---\ndos"), (2, "y/plan.md", "add", T, "nuevo"),
+        (3, "z/lista.md", "delete", T, None)], "event_id long, path string, kind string, ts timestamp, text string")
+    root = str(tmp_path / "index")
+    corpus.store_index(before, root)
+    changes = {r["slug"]: (r["cambio"], r["campos"]) for r in corpus.update_index(spark, before, events, root).collect()}
+    # "a" links by a name that two notes share now, "d" by one that only one note still has.
+    assert changes == {"a": ("cambiada", ["links"]), "b": ("retirada", []), "y/plan": ("nueva", []),
+                       "d": ("cambiada", ["links"]), "z/lista": ("retirada", [])}
+    after = corpus.apply_changes(before, events)
+    full = {r["slug"]: r for r in corpus.content_index_from(corpus.docs_from(after)).collect()}
+    assert {r["slug"]: r for r in spark.read.parquet(root + "/index").collect()} == full
+    assert corpus.update_index(spark, after, events, root).count() == 0
+    names = spark.read.parquet(root + "/names")
+    assert corpus.affected_notes(after, after, events.select("path").limit(0), names).count() == 0
+
+
+def test_stored_index_is_searched_by_ranges(spark, tmp_path):
+    index = spark.createDataFrame([
+        ("a", "Costes fijos", ["luz"], "coste de la luz"), ("b", "Otros", ["costes"], "costas costes"), ("c", "", [], "")],
+        "slug string, title string, tags array<string>, content string")
+    corpus.store_search(index, str(tmp_path))
+    asked = ["coste", "#costes", "#luz coste la", "zz"]
+    parsed = X.parse_queries(spark, asked)
+    terms = X.stored_terms(spark, str(tmp_path / "search_index"), parsed)
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(term,coste)" in plan and "StringStartsWith(term,costes)" not in plan
+    got = corpus.search(spark, str(tmp_path), asked).collect()
+    assert sorted(got) == sorted(X.search_hits(X.search_index(index), parsed).collect()) and len(got) == 5
+    assert [r["snippet"] for r in corpus.search_previews(spark, str(tmp_path), ["costas"]).collect()] == ["costas costes"]
