@@ -8,12 +8,13 @@ therefore reduced before the shuffle rather than inside a single reducer.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.operators.ranking import neighbours, running_total, top_k
+from cuadra.operators.ranking import neighbours, top_k
 from cuadra.session import checkpoint
 
 AMOUNT = "decimal(38,5)"
@@ -132,48 +133,60 @@ def _measure_values(silver: DataFrame) -> DataFrame:
 def sales_profile(silver: DataFrame, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max.
 
-    Values are first counted per distinct value (combined map-side), then a
-    distributed running count over the sorted distinct values gives each
-    value its range of ranks. The order statistics at positions (n-1)q are
-    looked up by rank range, so no measure is ever gathered in one task.
-    Moments come from the same small weighted table.
+    Values are first counted per distinct value (combined map-side). Nothing
+    is sorted: each wanted position is found by counting how many values lie
+    in each part of a range, and narrowing the range to the part that has it.
+    Only these counts leave the tasks.
     """
-    names = [f"p{int(q * 100)}" for q in quantiles]
-    freq = (_measure_values(silver).filter(F.col("v").isNotNull())
-            .groupBy("measure", "v").agg(F.count(F.lit(1)).alias("w")))
-    cum = running_total(freq, ["measure", "v"], "w", "cum")
-    per = cum.groupBy("measure").agg(
-        F.min(F.col("cum") - F.col("w")).alias("_base"), F.sum("w").alias("n"),
-        (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    # One row per measure, so it is broadcast to the distinct values.
-    spread_sq = (cum.join(F.broadcast(per.select("measure", "mean")), "measure")
-                 .groupBy("measure").agg(F.sum(F.col("w") * (F.col("v") - F.col("mean")) ** 2).alias("_ss")))
-    ranks = cum.join(F.broadcast(per.select("measure", "_base")), "measure").select(
-        "measure", "v", (F.col("cum") - F.col("w") - F.col("_base") + 1).alias("first"),
-        (F.col("cum") - F.col("_base")).alias("last"))
-    wanted = per.select("measure", "n", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"), F.lit(nm).alias("name")) for q, nm in zip(quantiles, names)]))
-        .alias("_q")).select("measure", "_q.name", ((F.col("n") - 1) * F.col("_q.q")).alias("h"))
-    wanted = wanted.select("measure", "name", "h", (F.floor("h") + 1).alias("lo"),
-                           (F.ceil("h") + 1).alias("hi"))
-    # At most one row per quantile and measure: broadcast it and look up rank ranges.
-    r = ranks.select(F.col("measure").alias("_m"), "v", "first", "last")
-
-    def value_at(pos: str, alias: str) -> DataFrame:
-        hit = (F.col("_m") == F.col("measure")) & (F.col(pos) >= F.col("first")) & (F.col(pos) <= F.col("last"))
-        return r.join(F.broadcast(wanted), hit).select("measure", "name", "h", F.col("v").alias(alias))
-
-    interp = (value_at("lo", "v_lo").join(value_at("hi", "v_hi").drop("h"), ["measure", "name"])
-              .select("measure", "name",
-                      (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))).alias("val")))
-    quarts = interp.groupBy("measure").pivot("name", names).agg(F.first("val"))
-    base = silver.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in MEASURES])).alias("measure"))
-    out = (base.join(per, "measure", "left").join(spread_sq, "measure", "left")
-           .join(quarts, "measure", "left")
-           .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
-           .withColumn("std", F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))))
-    return out.select("measure", "n", "mean", "std", "min", *names, "max")
+    freq = checkpoint(_measure_values(silver).filter(F.col("v").isNotNull())
+                      .groupBy("measure", "v").agg(F.count(F.lit(1)).alias("w")))
+    stats = {r.measure: r for r in freq.groupBy("measure").agg(
+        F.sum("w").alias("n"), (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean"),
+        F.min("v").alias("min"), F.max("v").alias("max")).collect()}
+    mean = F.coalesce(*[F.when(F.col("measure") == m, F.lit(r.mean)) for m, r in stats.items()], F.lit(None))
+    squares = dict(freq.groupBy("measure").agg(F.sum(F.col("w") * (F.col("v") - mean) ** 2)).collect())
+    places = {(m, q): (r.n - 1) * q for m, r in stats.items() for q in quantiles}
+    values = _values_at(freq, stats, {(m, place) for (m, _), h in places.items() for place in (math.floor(h), math.ceil(h))})
+    rows = []
+    for m in MEASURES:
+        if m not in stats:
+            rows.append((m, 0, *[None] * (len(quantiles) + 4)))
+            continue
+        r, found = stats[m], []
+        for q in quantiles:
+            h = places[m, q]
+            low, high = values[m, math.floor(h)], values[m, math.ceil(h)]
+            found.append(low + (h - math.floor(h)) * (high - low))
+        rows.append((m, r.n, r.mean, math.sqrt(squares[m] / (r.n - 1)) if r.n >= 2 else None, r.min, *found, r.max))
+    names = ["mean", "std", "min", *[f"p{int(q * 100)}" for q in quantiles], "max"]
+    return silver.sparkSession.createDataFrame(rows, "measure string, n bigint, " + ", ".join(f"{c} double" for c in names))
+
+
+def _values_at(freq: DataFrame, stats: dict, wanted: set[tuple[str, int]], parts: int = 1000) -> dict:
+    """The value at each wanted (measure, 0-based place) of the sorted values.
+
+    One pass over the distinct values splits all open ranges into ``parts``.
+    A range ends at values that occur, so that each pass splits it further.
+    """
+    found, ranges = {}, {key: (stats[key[0]].min, stats[key[0]].max, key[1]) for key in wanted}
+    while ranges:
+        keys = list(ranges)
+        each = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).alias("m"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+                                   for i, ((m, _), (low, high, _)) in enumerate(ranges.items())]))
+        part = F.coalesce(F.floor(F.expr("try_divide(v - r.low, r.high - r.low)") * parts), F.lit(0))
+        counts = (freq.select("*", each.alias("r")).filter("measure = r.m AND v BETWEEN r.low AND r.high")
+                  .groupBy("r.i", part.alias("part")).agg(F.sum("w").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+                  .orderBy("i", "part").collect())
+        ahead = {i: ranges[key][2] for i, key in enumerate(keys)}
+        ranges = {}
+        for r in counts:
+            if 0 <= ahead[r.i] < r.n:
+                if r.low == r.high:
+                    found[keys[r.i]] = r.low
+                else:
+                    ranges[keys[r.i]] = (r.low, r.high, ahead[r.i])
+            ahead[r.i] -= r.n
+    return found
 
 
 def sales_profile_approx(silver: DataFrame, accuracy: int = 10000) -> DataFrame:

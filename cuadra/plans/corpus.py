@@ -220,6 +220,42 @@ def corpus_change_apply(spark, data_dir):
     return spark.read.parquet(out)
 
 
+def stale_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(slug, pasos) of the notes whose shown text may differ between two states of the corpus.
+
+    A note is stale by itself (0) if it is new, has another text or an embed
+    that leads elsewhere; and so is, one step further each time, whatever
+    embeds a stale note.
+    """
+    def state(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+        d = docs_from(corpus)
+        texts = d.groupBy("slug").agg(F.array_sort(F.collect_list(F.sha2("text", 256))).alias("texts"))
+        embeds = L.resolve_each(L.embeds(d).select("slug", "target").distinct(), d.select("slug", "base"))
+        return texts, embeds.filter("resolved IS NOT NULL").select(
+            "slug", "target", F.when(F.col("exists"), F.col("resolved")).alias("leads"))
+
+    (old_texts, old_embeds), (new_texts, new_embeds) = state(before), state(after)
+    new_embeds = checkpoint(new_embeds)
+    rewritten = new_texts.join(old_texts.withColumnRenamed("texts", "old"), "slug", "left").filter(
+        ~F.col("texts").eqNullSafe(F.col("old"))).select("slug")
+    redirected = new_embeds.join(old_embeds.withColumnRenamed("leads", "old"), ["slug", "target"]).filter(
+        ~F.col("leads").eqNullSafe(F.col("old"))).select("slug")
+    stale = step = checkpoint(rewritten.unionByName(redirected).distinct().withColumn("pasos", F.lit(0)))
+    users = new_embeds.filter("leads IS NOT NULL").select("slug", "leads").distinct()
+    while not step.isEmpty():
+        step = checkpoint(step.select(F.col("slug").alias("leads"), F.col("pasos") + 1).toDF("leads", "pasos")
+                          .join(users, "leads").select("slug", "pasos").distinct()
+                          .join(stale.select("slug"), "slug", "left_anti"))
+        stale = checkpoint(stale.unionByName(step))
+    return stale
+
+
+def stale_pages(spark, data_dir):
+    """Pages to build again after the note changes."""
+    corpus = notes(spark, data_dir)
+    return stale_after(corpus, apply_changes(corpus, read_table(spark, data_dir, "nota_cambios")))
+
+
 def index_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     """Slugs whose index record is new, gone or different, with the names of the differing columns."""
     values = [c for c in stored.columns if c != "slug"]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cuadra.sources.drops import read_drops
+from cuadra.sources.drops import read_csv_inferred, read_drops
+from cuadra.sources.notes import scan_notes
 
 MANIFEST = "file_name string, fmt string, header array<string>"
 
@@ -16,3 +17,22 @@ def test_wide_files_are_read_and_unlisted_ones_wait(spark, tmp_path):
     assert [tuple(r) for r in got] == [("wide.csv", 1, "2025-05-02", "7")]
     listed = manifest.unionByName(spark.createDataFrame([("early.csv", "csv", ["fecha", "unidades"])], MANIFEST))
     assert read_drops(spark, str(tmp_path), listed).count() == 2
+
+
+def test_types_fit_the_values_of_all_layouts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("fecha,unidades,precio_unitario,id_cliente\n2025-05-03,1,2.5,\n,3000000000,7,\n")
+    (tmp_path / "b.csv").write_text("unidades,fecha,canal\n-4,2025-05-04,si\n5,,7\n")
+    headers = {"a.csv": ["fecha", "unidades", "precio_unitario", "id_cliente"], "b.csv": ["unidades", "fecha", "canal"]}
+    got = read_csv_inferred(spark, str(tmp_path), spark.createDataFrame(
+        [(name, "csv", header) for name, header in headers.items()], MANIFEST))
+    assert dict(got.dtypes) == {"fecha": "date", "id_cliente": "string", "unidades": "bigint", "precio_unitario": "double",
+                                "canal": "string", "_source_file": "string"}
+    assert sorted(r.unidades for r in got.collect()) == [-4, 1, 5, 3000000000]
+
+
+def test_notes_of_all_levels_are_found(spark, tmp_path):
+    for name in ["_index.md", "a/b/c/_x y.md", "a/b/z.txt", "a/private/no.md", ".obsidian/no.md", "a/é&1.md"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    got = scan_notes(spark, str(tmp_path)).collect()
+    assert {r.path for r in got} == {r.text for r in got} == {"_index.md", "a/b/c/_x y.md", "a/é&1.md"}

@@ -88,3 +88,23 @@ def test_stored_index_is_searched_by_ranges(spark, tmp_path):
     got = corpus.search(spark, str(tmp_path), asked).collect()
     assert sorted(got) == sorted(X.search_hits(X.search_index(index), parsed).collect()) and len(got) == 5
     assert [r["snippet"] for r in corpus.search_previews(spark, str(tmp_path), ["costas"]).collect()] == ["costas costes"]
+
+
+def test_pages_are_stale_through_nested_embeds(spark):
+    before = notes(spark, [("a.md", "![[b]]"), ("b.md", "![[c#X]]"), ("c.md", "uno"), ("d.md", "![[e]]"), ("e.md", "![[d]]"),
+                           ("f.md", "![[plan]]"), ("x/plan.md", ""), ("g.md", "```![[c]]```"), ("h.md", "![[f]] ![[a]]"),
+                           ("i.md", "![[nuevo]] ![[#Z]]")])
+    events = spark.createDataFrame([
+        (1, "c.md", "change", T, "dos"), (2, "y/plan.md", "add", T, ""), (3, "d.md", "change", T, "![[e]]"),
+        (4, "nuevo.md", "add", T, "![[i]]"), (5, "x/plan.md", "change", T, "")],
+        "event_id long, path string, kind string, ts timestamp, text string")
+    after = corpus.apply_changes(before, events)
+    assert dict(corpus.stale_after(before, after).collect()) == {
+        "c": 0, "b": 1, "a": 2, "f": 0, "h": 1, "y/plan": 0, "nuevo": 0, "i": 0}
+    assert corpus.stale_after(after, corpus.apply_changes(after, events)).isEmpty()
+
+
+def test_connected_notes_of_a_long_chain(spark):
+    chain = spark.range(10_000).selectExpr("format_string('n%05d', id) AS source", "format_string('n%05d', id + 1) AS target",
+                                           "id < 9999 AS exists")
+    assert [tuple(r) for r in L.connected_notes(chain).groupBy("component").count().collect()] == [("n00000", 10_000)]
