@@ -138,8 +138,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """
     drawn = (labels.select(F.col(id_col).alias("_id"), (F.col(good) == 0).alias("poor")).dropna()
              .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    examples = docs.join(F.broadcast(drawn), docs[id_col] == drawn["_id"]).select("_id", "poor", text_col)
-    sample = checkpoint(with_measures(examples, text_col).select("poor", "measures", (
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    examples = texts.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("_id", "poor", "_text")
+    sample = checkpoint(with_measures(examples, "_text").select("poor", "measures", (
         F.pmod(F.xxhash64("_id", F.lit("prune")), F.lit(3)) == 0).alias("held")))
     quantiles = sample.select("measures.*").approxQuantile(list(MEASURES), _CUTS, 0.001)
     # The least cut tells texts that have any of what is measured from those that have none.
