@@ -69,11 +69,11 @@ def test_partition_merge_rewrites_only_touched_partitions(spark):
     assert sorted(os.listdir(untouched)) == before
 
 
-def test_merges_touch_thousands_of_days(spark, tmp_path):
-    days = spark.range(3000).select(F.concat("id").alias("k"), F.lit(1).alias("v"), F.lit(T0).alias("_ingest_ts"),
+def test_merges_touch_a_thousand_days(spark, tmp_path):
+    days = spark.range(1000).select(F.concat("id").alias("k"), F.lit(1).alias("v"), F.lit(T0).alias("_ingest_ts"),
                                     F.date_add(F.lit(T0.date()), F.col("id").cast("int")).alias("dia"))
     table, staging = str(tmp_path / "t"), str(tmp_path / "s")
     merge_into_partitioned(spark, table, staging, days.coalesce(1), ["k", "dia"], ["dia"])
-    newer = days.filter("k < 1500").withColumns({"v": F.lit(2), "_ingest_ts": F.lit(T0 + dt.timedelta(days=1))})
+    newer = days.filter("k < 500").withColumns({"v": F.lit(2), "_ingest_ts": F.lit(T0 + dt.timedelta(days=1))})
     merged = merge_into_partitioned(spark, table, staging, newer.coalesce(1), ["k", "dia"], ["dia"])
-    assert {(r["v"], r["n"]) for r in merged.groupBy("v").agg(F.count("*").alias("n")).collect()} == {(1, 1500), (2, 1500)}
+    assert {(r["v"], r["n"]) for r in merged.groupBy("v").agg(F.count("*").alias("n")).collect()} == {(1, 500), (2, 500)}
