@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.session import scratch_dir
+
 WINDOW_WORDS = 13
 # Benchmark words held by one index, which bounds what is broadcast at once
-# (about 100 bytes each); a larger benchmark is searched for in several blocks.
+# (about 100 bytes each); a larger benchmark is searched for in several blocks,
+# one after the other.
 INDEX_WORDS = 1_000_000
 
 # Every ASCII byte but digits and letters separates words; A-Z become a-z.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOUND = "n_words bigint, spans array<struct<first:int,stop:int>>, items array<string>"
 
 
@@ -42,23 +48,43 @@ def passage_hits(docs: DataFrame, items: DataFrame, text_col: str = "text",
     windows that would start before or end after the document are left out
     and the rest are compared word by word.
     """
-    spark = docs.sparkSession
-    found = docs
-    names = []
-    for block in _blocks(items.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")),
-                         index_words):
-        vocabulary = {w for words in block.values() for w in words}
-        counts = word_counts(docs, vocabulary, text_col)
-        index = spark.sparkContext.broadcast(_window_index(block, counts, window_words))
-        names.append(f"_found_{len(names)}")
-        found = found.withColumn(names[-1], _search(F.col(text_col), index))
-    if not names:
-        names = ["_found_0"]
-        found = found.withColumn(names[0], _search(F.col(text_col), spark.sparkContext.broadcast({})))
-    spans = F.array_sort(F.concat(*[F.col(n)["spans"] for n in names]))
-    listed = F.array_sort(F.array_distinct(F.concat(*[F.col(n)["items"] for n in names])))
-    return (found.withColumn("n_words", F.col(names[0])["n_words"])
-            .withColumn("n_hit", _covered(spans)).withColumn("hit_items", listed).drop(*names))
+    blocks = _blocks(items.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")), index_words)
+    first, second = next(blocks, {}), next(blocks, None)
+    if second is None:
+        index = _shared_index(docs, first, text_col, window_words)
+        found = docs.withColumn("_found", _search(F.col(text_col), index))
+        n_words, spans, ids = (F.col(f"_found.{c}") for c in ("n_words", "spans", "items"))
+    else:
+        hits = _hits_by_text(docs, chain([first, second], blocks), text_col, window_words)
+        found = docs.join(hits, F.sha2(F.col(text_col).cast("binary"), 256) == hits["_digest"], "left")
+        n_words = F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long")
+        spans, ids = (F.coalesce(F.flatten(c), F.array()) for c in ("_found.spans", "_found.items"))
+    return (found.withColumn("n_words", n_words)
+            .withColumn("n_hit", _covered(F.array_sort(spans)))
+            .withColumn("hit_items", F.array_sort(F.array_distinct(ids))).drop("_found", "_digest"))
+
+
+def _shared_index(docs: DataFrame, block: dict[tuple, list[bytes]], text_col: str, window_words: int) -> Broadcast:
+    counts = word_counts(docs, {w for words in block.values() for w in words}, text_col)
+    return docs.sparkSession.sparkContext.broadcast(_window_index(block, counts, window_words))
+
+
+def _hits_by_text(docs: DataFrame, blocks: Iterable[dict], text_col: str, window_words: int) -> DataFrame:
+    """``_digest`` of each distinct text with hits, and its ``_found.spans`` and ``_found.items``, an array per block.
+
+    The hits of a block are written out and its index is dropped before the
+    next is made, so no worker ever holds two.
+    """
+    path = scratch_dir(docs.sparkSession, "benchmark-hits")
+    text = F.col(text_col).cast("binary")
+    for block in blocks:
+        index = _shared_index(docs, block, text_col, window_words)
+        hits = docs.select(F.sha2(text, 256).alias("_digest"), _search(F.col(text_col), index).alias("found"))
+        (hits.filter(F.size("found.spans") > 0).groupBy("_digest").agg(F.first("found").alias("found"))
+         .write.mode("append").parquet(path))
+        index.destroy()
+    return docs.sparkSession.read.parquet(path).groupBy("_digest").agg(F.struct(
+        F.collect_list("found.spans").alias("spans"), F.collect_list("found.items").alias("items")).alias("_found"))
 
 
 def is_contaminated(n_words: Column, n_hit: Column, least_share: float = 0.05) -> Column:
@@ -79,7 +105,9 @@ def word_counts(docs: DataFrame, vocabulary: set[bytes], text_col: str = "text")
                                           pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(count, "word binary, n bigint")
-    return {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    total = {bytes(r.word): r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    known.destroy()
+    return total
 
 
 def _blocks(items: DataFrame, index_words: int) -> Iterator[dict[tuple, list[bytes]]]:
