@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.arrays import bind, regex_spans, replace_spans
-from cuadra.session import checkpoint
+from cuadra.session import checkpoint, scratch_dir
 
 
 def _digits(value: Column) -> Column:
@@ -28,6 +28,16 @@ def _is_card(value: Column) -> Column:
     return bind(_digits(value), lambda d: F.char_length(d).between(13, 19) & F.call_function("luhn_check", d))
 
 
+def _is_account(value: Column) -> Column:
+    """True if the check digits of an international account number are right."""
+    compact = F.replace(value, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substr(compact, F.lit(5)), F.left(compact, F.lit(4)))
+    # Letters count as two digits: A is 10, Z is 35.
+    digits = F.transform(F.split(turned, "(?!^)(?!$)"), lambda c: F.conv(c, 36, 10).cast("int"))
+    rest = F.aggregate(digits, F.lit(0), lambda rest, d: (rest * F.when(d > 9, 100).otherwise(10) + d) % 97)
+    return F.char_length(compact).between(15, 34) & (rest == 1)
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -51,9 +61,20 @@ class Kind:
 # Repeated groups are possessive (++), which gives the same matches and needs
 # no stack; runs are entered at their beginning only, so long runs stay cheap.
 _RUN_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))"
-_FIRST_NAMES = ("Alice|Ana|Anna|Antonio|Carlos|Carmen|Claire|David|Elena|Emma|Eva|Hans|Jack|James|Jane|Jean|"
-                "John|José|Juan|Julia|Klaus|Laura|Lucas|Luis|Marie|Mario|Mark|Martin|Mary|Michael|Paul|Peter|"
-                "Pierre|Robert|Sarah|Sofia|Thomas")
+# Common given names in English, French, German and Spanish.
+_FIRST_NAMES = """
+Aaron Adam Adrian Agnes Alan Albert Alejandro Alexander Alfred Alice Amanda Amelia Ana Andrea Andreas Andrew Angela
+Anna Anne Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Brigitte Camille Carla Carlos Carmen
+Caroline Catherine Charles Charlotte Christian Christine Christopher Claire Clara Claudia Cristina Daniel David
+Deborah Dennis Diana Diego Dieter Dominique Dorothy Eduardo Edward Elena Elisabeth Elizabeth Emily Emma Enrique Eric
+Erika Eva Felix Fernando Florian Frank François Françoise Gabriel George Gerhard Grace Günter Hannah Hans Heike
+Heinrich Helen Helmut Henry Hugo Ian Ignacio Ines Ingrid Isabel Isabelle Jack Jacques James Jane Javier Jean Jennifer
+Jessica Joan John Jonas Jorge Joseph José Juan Julia Julien Jürgen Karen Karin Karl Katharina Kevin Klaus Laura Lena
+Leon Linda Lisa Louis Louise Lucas Lucía Luis Léa Manuel Marco Margaret Maria Marie Mario Mark Marta Martin Mary María
+Matthew Max Michael Michel Miguel Monica Monika Nathalie Nicholas Nicolas Nicole Oliver Olivia Pablo Patricia Patrick
+Paul Paula Pedro Peter Philippe Pierre Pilar Rachel Rafael Ralf Rebecca Renate Richard Robert Rosa Samuel Sandra Sarah
+Sebastian Sofia Sophie Stefan Stephen Susan Sylvie Teresa Thomas Ursula Victor Walter William Wolfgang
+""".split()
 KINDS = [
     Kind("email", _RUN_START + r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
          r"^[A-Za-z0-9][A-Za-z0-9._%+-]*@[^@]+\.[A-Za-z]{2,}$", r"(?i)\.(com|org|net|edu|gov|de|es|fr|eu|uk|io)$",
@@ -68,10 +89,10 @@ KINDS = [
          lambda value: F.char_length(_digits(value)).between(9, 15), certain=True),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"^(?!000|666|9)...-(?!00)..-(?!0000)",
          r"^(?!)", r"(?i)(ssn|social security|insurance)[^.]{0,20}$"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])", r"^[A-Z]{2}[0-9 ]+$",
-         r"^(AT|BE|CH|DE|ES|FR|GB|IT|NL|PT)", r"(?i)(iban|account|cuenta|konto|compte)\W*$"),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3}|[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+         r"^[A-Z]{2}[0-9 ]+$", r"^(AT|BE|CH|DE|ES|FR|GB|IT|NL|PT)", r"(?i)(iban|account|cuenta|konto|compte)\W*$", _is_account),
     Kind("person", r"(?<![A-Za-z])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?",
-         r"\x20\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+$", rf"\x20({_FIRST_NAMES})\b",
+         r"\x20\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+$", rf"\x20({'|'.join(_FIRST_NAMES)})(?!\p{{L}})",
          r"(?i)(by|from|with|contact|dear|de|von|par)\W*$"),
 ]
 _COUNTER_CUE = r"(?i)(version|isbn|issn|order|invoice|item|page|section|figure|build|ref)\W*$"
@@ -182,11 +203,16 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Put ``[EMAIL]``, ``[CARD]`` and so on in the place of personal data; all columns stay.
 
-    Overlapping spans are replaced as one. Null texts stay null. A classifier
-    is learned from all of ``docs`` first.
+    Overlapping spans are replaced as one. Null texts stay null. The rows are
+    stored once with their candidates, from all of which a classifier is
+    learned before it decides on each.
     """
-    classifier = learn_classifier(docs.select(candidates(F.col(text_col)).alias("spans")))
-    found = F.array_sort(F.transform(F.filter(candidates(F.col(text_col)), classifier.accepts), lambda s: F.struct(
+    spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "personal-data-candidates")
+    docs.select(F.struct("*").alias("row"), candidates(F.col(text_col)).alias("spans")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    classifier = learn_classifier(stored)
+    found = F.array_sort(F.transform(F.filter("spans", classifier.accepts), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    return docs.withColumn(text_col, bind(found, lambda spans: replace_spans(
-        F.col(text_col), spans, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))))
+    redacted = bind(found, lambda spans: replace_spans(
+        F.col("row")[text_col], spans, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
+    return stored.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
