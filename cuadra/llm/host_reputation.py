@@ -40,6 +40,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def visible_text(html: Column) -> Column:
+    """What a reader sees of a page, roughly: no tags, comments, scripts, styles or character references."""
+    return F.regexp_replace(html, r"(?s)<!--.*?-->|<(script|style)\b.*?</\1>|<[^>]*>|&#?\w+;", " ")
+
+
 def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     """Struct of ``name`` and ``verdict`` of the longest rule that fits, else null."""
     best = F.lit(None).cast("struct<name:string,verdict:string>")

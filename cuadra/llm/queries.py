@@ -101,12 +101,12 @@ URL_RULES = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), U
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its address; pages whose text is mostly marks or missing count as bad."""
+    """Allow or block every page by its address; a page is bad if its visible text fails the quality rules."""
     pages = _table(spark, data_dir, "pages")
-    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    letters, marks = F.regexp_count(visible, F.lit(r"\p{L}+")), F.regexp_count(visible, F.lit(r"[!#*$%&|]+"))
-    outcomes = pages.select(host_reputation.host_of(F.col("url")).alias("host"),
-                            ((letters < 10) | (marks * 4 > letters)).alias("bad"))
+    rules = quality_rules.learn_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    read = pages.select(host_reputation.host_of(F.col("url")).alias("host"),
+                        host_reputation.visible_text(F.col("html")).alias("text"))
+    outcomes = quality_rules.judge(read, rules).select("host", (~F.col("kept")).alias("bad"))
     judged = host_reputation.judge_urls(pages.select("page_id", "url"), host_reputation.host_reputations(outcomes),
                                         URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
