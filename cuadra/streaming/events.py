@@ -64,7 +64,8 @@ def store_new_events(spark: SparkSession, batch: DataFrame, table: str) -> None:
         stored = (spark.read.schema(STORED_SCHEMA).parquet(table)
                   .join(F.broadcast(days), "dia", "left_semi").select("dia", "event_id"))
         fresh = fresh.join(stored, ["dia", "event_id"], "left_anti")
-    fresh.write.mode("append").partitionBy("dia").parquet(table)
+    # One task per day: else each task adds a small file to every day, and later reads open all of them.
+    fresh.hint("rebalance", "dia").write.mode("append").partitionBy("dia").parquet(table)
 
 
 def run_event_dedupe(spark: SparkSession, source_dir: str, table: str, checkpoint_dir: str,
