@@ -111,3 +111,13 @@ def test_long_prices_and_accents_of_any_script(spark):
     rows = spark.createDataFrame([("12345678901234567890", "Ελλάδα й Ñandú")], "price string, name string")
     got = rows.select(money_value("price").alias("price"), standard_text(rows.name).alias("name")).first()
     assert got.price is None and got.name == "Ελλαδα и Nandu"
+
+
+def test_validity_and_reason_need_no_array_of_reasons(spark):
+    rows = spark.createDataFrame([("2025-01-05T10:00", "C001", "P001", "1", "2,50"), ("5/1/2025", "C1", "", "0", "x")],
+                                 "fecha string, id_cliente string, id_producto string, unidades string, precio_unitario string")
+    checked = validate(rows, "strict")
+    assert [(r["_valid"], r["_reason"]) for r in checked.collect()] == [
+        (not r["_reasons"], "; ".join(r["_reasons"])) for r in checked.collect()]
+    plan = checked.select("_valid", "_reason")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
