@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cuadra.sources.drops import read_csv_inferred, read_drops
+from cuadra.sources.drops import numbered_lines, read_csv_inferred, read_drops
 from cuadra.sources.notes import scan_notes
 
 MANIFEST = "file_name string, fmt string, header array<string>"
@@ -36,3 +36,12 @@ def test_notes_of_all_levels_are_found(spark, tmp_path):
         (tmp_path / name).write_text(name)
     got = scan_notes(spark, str(tmp_path)).collect()
     assert {r.path for r in got} == {r.text for r in got} == {"_index.md", "a/b/c/_x y.md", "a/é&1.md"}
+
+
+def test_lines_stay_dealt_out_by_file_split(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_text("a\nb\n")
+    lines = numbered_lines(spark.read.text(str(tmp_path)))
+    assert sorted((r["_source_file"], r["_ln"], r["value"]) for r in lines.collect()) == [
+        (f"{i}.csv", n, v) for i in range(3) for n, v in [(1, "a"), (2, "b")]]
+    assert "BroadcastHashJoin" not in lines._jdf.queryExecution().executedPlan().toString()
