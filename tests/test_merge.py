@@ -77,3 +77,10 @@ def test_merges_touch_a_thousand_days(spark, tmp_path):
     newer = days.filter("k < 500").withColumns({"v": F.lit(2), "_ingest_ts": F.lit(T0 + dt.timedelta(days=1))})
     merged = merge_into_partitioned(spark, table, staging, newer.coalesce(1), ["k", "dia"], ["dia"])
     assert {(r["v"], r["n"]) for r in merged.groupBy("v").agg(F.count("*").alias("n")).collect()} == {(1, 500), (2, 500)}
+
+
+def test_latest_per_key_sorts_parts_of_even_size(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    latest = latest_per_key(rows, ["k"], ["v"])
+    assert sorted(r["v"] for r in latest.collect()) == list(range(93, 100))
+    assert "REBALANCE_PARTITIONS_BY_COL" in latest._jdf.queryExecution().executedPlan().toString()
