@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cuadra.operators import catalog, merge, reviews
 from cuadra.operators.cleaning import SALE_KEY
 from cuadra.plans import sales
-from cuadra.session import scratch_dir
+from cuadra.session import scratch_dir, stored_once
 from cuadra.sources.tables import read_table
 
 CLEAN_COLUMNS = ["fecha", "id_cliente", "id_producto", "unidades", "precio_unitario",
@@ -35,13 +35,13 @@ def merge_clean_batch(spark: SparkSession, root: str, updates: DataFrame) -> Dat
     """Upsert silver rows into the clean table under ``root`` (strictly newer wins).
 
     Rewrites only the year/month partitions the batch touches, then records
-    the batch ids in the ledger.
+    the batch ids in the ledger. The batch is computed once for both.
     """
     table = os.path.join(root, "clean_ventas")
     staging = os.path.join(root, "_staging", "clean_ventas")
-    rows = _with_month(updates.select(*CLEAN_COLUMNS, "_batch_id"))
+    rows = stored_once(_with_month(updates.select(*CLEAN_COLUMNS, "_batch_id")))
     merged = merge.merge_into_partitioned(spark, table, staging, rows.drop("_batch_id"),
-                                          SALE_KEY, ["anio", "mes"], mode="upsert")
+                                          SALE_KEY, ["anio", "mes"], mode="upsert", computed=True)
     record_batches(spark, os.path.join(root, "ledger_merged"), rows)
     return merged
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.cleaning import latest_per_key
 from cuadra.operators.merge import merge_into_partitioned, replace_by_key, upsert_latest
+from cuadra.plans.warehouse import merge_clean_batch
 
 T0 = dt.datetime(2025, 1, 1, 10, 0, 0)
 SCHEMA = "k string, v int, _ingest_ts timestamp, _source_file string, _line int"
@@ -84,3 +85,19 @@ def test_latest_per_key_sorts_parts_of_even_size(spark):
     latest = latest_per_key(rows, ["k"], ["v"])
     assert sorted(r["v"] for r in latest.collect()) == list(range(93, 100))
     assert "REBALANCE_PARTITIONS_BY_COL" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_is_computed_once_for_the_clean_table_and_its_ledger(spark, tmp_path):
+    schema = ("fecha date, id_cliente string, id_producto string, unidades int, precio_unitario int, "
+              "_ingest_ts timestamp, _source_file string, _line int, _batch_id string")
+    rows = spark.createDataFrame([(dt.date(2025, 1, 5), "C001", "P001", 1, 2, dt.datetime(2025, 1, 6), "a.csv", 1, "b")], schema)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    for runs in [1, 2]:
+        assert merge_clean_batch(spark, str(tmp_path), rows.mapInPandas(count, schema)).count() == 1
+        assert computed.value == runs
