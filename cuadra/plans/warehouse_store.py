@@ -16,7 +16,7 @@ from cuadra.operators import cleaning
 from cuadra.operators.cleaning import SALE_KEY, VERSION_ORDER
 from cuadra.operators.merge import merge_into_partitioned
 from cuadra.plans import sales, warehouse
-from cuadra.session import checkpoint, scratch_dir
+from cuadra.session import scratch_dir, stored_once
 from cuadra.sources.tables import path_exists, write_text_file
 
 MONTH = ["anio", "mes"]
@@ -61,7 +61,7 @@ def fill_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
     Lines are appended once and sales are merged by key, so filling the
     warehouse from the same input again changes no table.
     """
-    silver = checkpoint(sales.silver(spark, data_dir))
+    silver = stored_once(sales.silver(spark, data_dir))
     dimension = warehouse.dimension(spark, data_dir)
     tables = {"raw_ventas": sales.lineage_rows(spark, data_dir), "quarantine_ventas": cleaning.quarantine_rows(sales.validated(spark, data_dir)),
               "dim_producto": dimension, "clean_ventas": _by_month(silver),
