@@ -30,6 +30,17 @@ def test_types_fit_the_values_of_all_layouts(spark, tmp_path):
     assert sorted(r.unidades for r in got.collect()) == [-4, 1, 5, 3000000000]
 
 
+def test_files_are_parsed_once_to_find_types_and_values(spark, tmp_path):
+    fields = ["unidades", "precio_unitario", "fecha", "id_cliente", "canal"]
+    rows = ["7,12,2025-05-02,1.5,true", "-8,1e-5,2025-05-03,2025-05-03,FALSE", "+9, 2.5d ,,,", ",NaN,,,", ",-infinity,,,", ",0x1p3,,,"]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(fields), *rows]) + "\n")
+    got = read_csv_inferred(spark, str(tmp_path), spark.createDataFrame([("a.csv", "csv", fields)], MANIFEST))
+    assert {c: t for c, t in got.dtypes if c != "_source_file"} == {
+        "unidades": "int", "precio_unitario": "double", "fecha": "date", "id_cliente": "string", "canal": "boolean"}
+    assert [r.precio_unitario for r in got.filter("unidades is not null").sort("unidades").collect()] == [1e-5, 12, 2.5]
+    assert got.inputFiles() and not any(str(tmp_path) in file for file in got.inputFiles())
+
+
 def test_notes_of_all_levels_are_found(spark, tmp_path):
     for name in ["_index.md", "a/b/c/_x y.md", "a/b/z.txt", "a/private/no.md", ".obsidian/no.md", "a/é&1.md"]:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
